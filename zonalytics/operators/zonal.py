@@ -79,7 +79,8 @@ def _winner(id_a: Column, id_b: Column, da: Column, db: Column) -> Column:
 
 def compare_density(points: DataFrame, zones: DataFrame, pairs: DataFrame, t: float = 0.0) -> DataFrame:
     """Q4 for each distinct (zone_id_a, zone_id_b) pair naming two catalog zones."""
-    d = broadcast_if_small(zone_density(points, zones, t).select("zone_id", "density"))
+    # One row per catalog zone; adaptive execution broadcasts it from its measured size.
+    d = zone_density(points, zones, t).select("zone_id", "density")
     p = pairs.select("zone_id_a", "zone_id_b").distinct()
     da = d.select(F.col("zone_id").alias("zone_id_a"), F.col("density").alias("zone_a"))
     db = d.select(F.col("zone_id").alias("zone_id_b"), F.col("density").alias("zone_b"))
@@ -157,6 +158,15 @@ def confidence_histogram_edges(points: DataFrame, zones: DataFrame, edges: Seque
 # Cumulative table: answers at many thresholds from one aggregation.
 
 
+# Confidence range [0, 1] is cut into this many chunks for the cumulative sums.
+CUM_CHUNKS = 1024
+
+
+def _chunk(x: Column) -> Column:
+    """Chunk of a cut point; values outside [0, 1] fall in chunks -1 and CUM_CHUNKS."""
+    return F.least(F.greatest(F.floor(x * F.lit(float(CUM_CHUNKS))), F.lit(-1)), F.lit(CUM_CHUNKS)).cast("int")
+
+
 def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame) -> DataFrame:
     """For each distinct (zone_id, x) of ``probes``: rows, rows with an area, and the area
     sum of the zone's footprints with confidence >= x.
@@ -176,10 +186,22 @@ def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame) ->
                     F.lit(0.0).alias("sa"))
     merged = agg.unionByName(zero).groupBy("zone_id", "x").agg(
         F.sum("c").alias("c"), F.sum("ca").alias("ca"), F.sum("sa").alias("sa"))
-    w = Window.partitionBy("zone_id").orderBy(F.col("x").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = merged.select("zone_id", "x", F.sum("c").over(w).alias("c"), F.sum("ca").over(w).alias("ca"),
-                        F.sum("sa").over(w).alias("sa"))
-    return cum.join(p, ["zone_id", "x"])
+    # A two-level prefix sum, so no window partition holds a whole zone: chunk totals per
+    # zone (zones x CUM_CHUNKS rows) give the sum above each chunk, and running sums run
+    # only inside one (zone, chunk).
+    chunked = merged.withColumn("_k", _chunk(F.col("x")))
+    totals = chunked.groupBy("zone_id", "_k").agg(F.sum("c").alias("kc"), F.sum("ca").alias("kca"), F.sum("sa").alias("ksa"))
+    above_w = Window.partitionBy("zone_id").orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    above = totals.select("zone_id", "_k", F.coalesce(F.sum("kc").over(above_w), F.lit(0)).alias("_ac"),
+                          F.coalesce(F.sum("kca").over(above_w), F.lit(0)).alias("_aca"),
+                          F.coalesce(F.sum("ksa").over(above_w), F.lit(0.0)).alias("_asa"))
+    w = Window.partitionBy("zone_id", "_k").orderBy(F.col("x").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    within = chunked.select("zone_id", "_k", "x", F.sum("c").over(w).alias("c"), F.sum("ca").over(w).alias("ca"),
+                            F.sum("sa").over(w).alias("sa"))
+    cum = within.join(p, ["zone_id", "x"]).join(above, ["zone_id", "_k"]).select(
+        "zone_id", "x", (F.col("c") + F.col("_ac")).alias("c"), (F.col("ca") + F.col("_aca")).alias("ca"),
+        (F.col("sa") + F.col("_asa")).alias("sa"))
+    return cum
 
 
 def _five_bucket_roles(t: Column, bins: int = 5) -> Column:
@@ -209,7 +231,7 @@ def zone_report(points: DataFrame, zones: DataFrame, thresholds: Iterable[float]
     rows = zones.select("zone_id", "area_km2", F.explode(F.array(*[F.lit(t) for t in ts])).alias("confidence_min"))
     probes = rows.select("zone_id", "confidence_min", F.explode(_five_bucket_roles(F.col("confidence_min"))).alias("p"))
     probes = probes.select("zone_id", "confidence_min", "p.role", "p.x")
-    cum = broadcast_if_small(cumulative_table(points, zones, probes.select("zone_id", "x")))
+    cum = cumulative_table(points, zones, probes.select("zone_id", "x"))
     looked = probes.join(cum, ["zone_id", "x"], "left").groupBy("zone_id", "confidence_min").agg(
         F.coalesce(F.max(F.when(F.col("role") == "t", F.col("c"))), F.lit(0)).alias("_n"),
         F.coalesce(F.max(F.when(F.col("role") == "t", F.col("ca"))), F.lit(0)).alias("_na"),
@@ -228,7 +250,7 @@ def zone_report(points: DataFrame, zones: DataFrame, thresholds: Iterable[float]
 def density_threshold_curve(points: DataFrame, zones: DataFrame, thresholds: Sequence[float] = CLIENT_THRESHOLDS) -> DataFrame:
     """Count and density per zone at each client threshold (0.00 to 0.90 by default)."""
     rows = zones.select("zone_id", "area_km2", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("x"))
-    cum = broadcast_if_small(cumulative_table(points, zones, rows.select("zone_id", "x")))
+    cum = cumulative_table(points, zones, rows.select("zone_id", "x"))
     out = rows.join(cum, ["zone_id", "x"], "left")
     n = F.coalesce("c", F.lit(0)).cast("long")
     return out.select("zone_id", F.col("x").alias("confidence_min"), n.alias("count"), (n / F.col("area_km2")).alias("density"))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zonalytics.functions.dimension import localize_if_small
 from zonalytics.operators import spatial, zonal
 from zonalytics.session import work_path
 from zonalytics.sources.footprints import POINT_COLUMNS, select_points
@@ -24,8 +25,8 @@ def footprint_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The validated zone catalog of the folder."""
-    return zone_catalog(read_table(spark, data_dir, "zones"))
+    """The validated zone catalog of the folder, held locally when it is small."""
+    return localize_if_small(zone_catalog(read_table(spark, data_dir, "zones")))
 
 
 def build_zone_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
