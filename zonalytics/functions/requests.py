@@ -23,9 +23,7 @@ _INT_MAX = 2147483647
 
 
 def _get(v: Column, path: str, kind: str | None = None) -> Column:
-    if kind is None:
-        return F.try_variant_get(v, path)
-    return F.try_variant_get(v, path, kind)
+    return F.try_variant_get(v, path, kind or "variant")
 
 
 def _json_type(v: Column, path: str) -> Column:
@@ -74,7 +72,7 @@ def parse_request_body(body: Column) -> Column:
     is_q5 = tipo == "Q5"
     bins = F.when(is_q5, F.when(_absent(bt), F.lit(DEFAULT_BINS)).when(
         (b_long >= 1) & (b_long <= _INT_MAX), b_long.cast("int")))
-    bins_ok = ~is_q5 | _absent(bt) | ((b_long >= 1) & (b_long <= _INT_MAX))
+    bins_ok = ~is_q5 | _absent(bt) | F.coalesce((b_long >= 1) & (b_long <= _INT_MAX), F.lit(False))
     ok = F.coalesce(is_object, F.lit(False))
     return F.when(ok, F.struct(
         tipo.alias("query_type"), zona.alias("zone_id"),
