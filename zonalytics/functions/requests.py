@@ -61,9 +61,12 @@ def parse_request_body(body: Column) -> Column:
         ct == "STRING", c_text.try_cast("double"))
     confidence = F.when(_absent(ct), F.lit(DEFAULT_CONFIDENCE)).otherwise(c_num)
     conf_ok = _absent(ct) | c_num.isNotNull()
+    # VARIANT stores 0.0 and 0 alike, but the sender's text form tells an integer token
+    # from a float one, and the original key prints them differently.
+    token = F.get_json_object(body, "$.params.confidence_min")
     sent = (
         F.when(_absent(ct), F.lit("0.0"))
-        .when((ct == "BIGINT") | (ct.startswith("DECIMAL(") & ct.endswith(",0)")), c_text)
+        .when(_is_number(ct) & token.rlike(r"^-?[0-9]+$"), token)
         .when(_is_number(ct), python_float_text(_get(v, "$.params.confidence_min", "double")))
         .otherwise(c_text)
     )
