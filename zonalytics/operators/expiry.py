@@ -71,18 +71,21 @@ def _scan(keys: Sequence[str], n_ttl: int):
     return run
 
 
-def period_starts(events: DataFrame, keys: Sequence[str], ts: str, ttl_seconds: Sequence) -> DataFrame:
-    """Per distinct (keys, ts): ``_t`` (ts in microseconds), ``_n`` (rows at that time)
-    and, for each lifetime j, ``_p{j}``: the start (microseconds) of the period holding
-    those rows. A lifetime is a number of seconds or a column that is constant within a
-    key (such as a per-run setting).
+def period_starts(events: DataFrame, keys: Sequence[str], ts: str, ttl_seconds: Sequence,
+                  weight: str | None = None) -> DataFrame:
+    """Per distinct (keys, ts): ``_t`` (ts in microseconds), ``_n`` (rows at that time,
+    or the sum of ``weight`` when events are already collapsed) and, for each lifetime
+    j, ``_p{j}``: the start (microseconds) of the period holding those rows. A lifetime
+    is a number of seconds or a column that is constant within a key (such as a per-run
+    setting).
     """
     keys = list(keys)
     ttl_cols = [(F.lit(int(t)) if isinstance(t, (int, float)) else t).cast("long") * 1_000_000 for t in ttl_seconds]
-    collapsed = events.select(*keys, to_micros(F.col(ts)).alias("_t"),
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    collapsed = events.select(*keys, to_micros(F.col(ts)).alias("_t"), w.alias("_w"),
                               *[c.alias(f"_ttl{j}") for j, c in enumerate(ttl_cols)])
     agg = collapsed.groupBy(*keys, "_t").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.max(f"_ttl{j}").alias(f"_ttl{j}") for j in range(len(ttl_cols))])
+        F.sum("_w").alias("_n"), *[F.max(f"_ttl{j}").alias(f"_ttl{j}") for j in range(len(ttl_cols))])
     schema = StructType([agg.schema[k] for k in keys] + [StructField("_t", LongType()), StructField("_n", LongType())]
                         + [StructField(f"_p{j}", LongType()) for j in range(len(ttl_cols))])
     ordered = agg.repartition(*keys).sortWithinPartitions(*keys, "_t")

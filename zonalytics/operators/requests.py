@@ -76,19 +76,22 @@ def _probes(t: Column, qt: Column, zone: Column, zone_b: Column, bins: Column) -
             .otherwise(F.array(own)))
 
 
-def answer_params(points: DataFrame, zones: DataFrame, params: DataFrame) -> DataFrame:
+def answer_params(points: DataFrame, zones: DataFrame, params: DataFrame,
+                  counts: DataFrame | None = None) -> DataFrame:
     """Answers for each distinct parameter tuple of valid requests.
 
     ``params`` holds query_type, zone_id, zone_id_b, confidence_min and bins of valid
     requests (any number of rows); the result has one row per distinct tuple with the
-    answer columns, those not belonging to the type null.
+    answer columns, those not belonging to the type null. ``counts`` may hold the
+    footprints already reduced by ``zonal.zone_confidence_counts``.
     """
     p = params.select(*PARAM_COLUMNS).distinct()
     c = F.col
     probes = p.select(*PARAM_COLUMNS, F.explode(_probes(c("confidence_min"), c("query_type"), c("zone_id"),
                                                         c("zone_id_b"), c("bins"))).alias("_q")) \
         .select(*PARAM_COLUMNS, "_q.i", "_q.pz", "_q.x")
-    cum = cumulative_table(points, zones, probes.select(c("pz").alias("zone_id"), "x")).withColumnRenamed("zone_id", "pz")
+    cum = cumulative_table(points, zones, probes.select(c("pz").alias("zone_id"), "x"), counts) \
+        .withColumnRenamed("zone_id", "pz")
     looked = probes.join(cum, ["pz", "x"], "left")
 
     def at(i: int, col: str, zero) -> Column:

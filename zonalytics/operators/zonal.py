@@ -167,20 +167,27 @@ def _chunk(x: Column) -> Column:
     return F.least(F.greatest(F.floor(x * F.lit(float(CUM_CHUNKS))), F.lit(-1)), F.lit(CUM_CHUNKS)).cast("int")
 
 
-def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame) -> DataFrame:
-    """For each distinct (zone_id, x) of ``probes``: rows, rows with an area, and the area
-    sum of the zone's footprints with confidence >= x.
-
-    Footprints are first reduced to (zone_id, confidence) with map-side combining; the
-    probes join that small table as zero rows, and a running sum per zone over descending
-    confidence gives every cut point at once.
-    """
+def zone_confidence_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
+    """Footprints reduced to (zone_id, x = confidence): rows ``c``, rows with an area
+    ``ca`` and area sum ``sa``, combined map-side. Bounded by zones x distinct scores."""
     c = F.col("confidence")
     pairs = assign_zones(points.where(c.isNotNull() & ~F.isnan(c)), zones)
-    agg = pairs.groupBy("zone_id", F.col("confidence").alias("x")).agg(
+    return pairs.groupBy("zone_id", F.col("confidence").alias("x")).agg(
         F.count(F.lit(1)).alias("c"), F.count("area_in_meters").alias("ca"),
         F.coalesce(F.sum("area_in_meters"), F.lit(0.0)).alias("sa"),
     )
+
+
+def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame,
+                     counts: DataFrame | None = None) -> DataFrame:
+    """For each distinct (zone_id, x) of ``probes``: rows, rows with an area, and the area
+    sum of the zone's footprints with confidence >= x.
+
+    Footprints are first reduced to (zone_id, confidence) (or ``counts``, that reduction
+    computed earlier); the probes join that small table as zero rows, and a running sum
+    per zone over descending confidence gives every cut point at once.
+    """
+    agg = counts if counts is not None else zone_confidence_counts(points, zones)
     p = probes.select("zone_id", F.col("x").cast("double").alias("x")).distinct()
     zero = p.select("zone_id", "x", F.lit(0).cast("long").alias("c"), F.lit(0).cast("long").alias("ca"),
                     F.lit(0.0).alias("sa"))
