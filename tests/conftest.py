@@ -14,8 +14,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from zonalytics.session import local_session  # noqa: E402
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -26,6 +24,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from zonalytics.session import local_session
+
     s = local_session(cores=8, shuffle_partitions=8, app="zonalytics-tests")
     yield s
     s.stop()
