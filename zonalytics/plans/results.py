@@ -433,9 +433,12 @@ def replay_labels(checked: DataFrame, runs: DataFrame) -> DataFrame:
 def cache_aside_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each run's requests through an initially empty store: label them, answer
     the misses, write the stored results and one log row per valid request, and return
-    the labels. Labels are written once and the store and log are derived from them."""
+    the labels. The decoded requests and the labels are each written once: the labels
+    read the decoded table three times (period scan, openers, join), and the store and
+    log are derived from the labels, so no body is parsed twice."""
     out = work_path(spark, "replay")
-    labelled = replay_labels(checked_requests(spark, data_dir), run_settings(spark, data_dir))
+    checked_requests(spark, data_dir).write.parquet(f"{out}/checked")
+    labelled = replay_labels(spark.read.parquet(f"{out}/checked"), run_settings(spark, data_dir))
     labelled.write.parquet(f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
     misses = labels.where(F.col("outcome") == MISS)
