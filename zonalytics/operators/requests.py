@@ -157,9 +157,15 @@ def attach_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, points: DataFrame, zones: DataFrame) -> DataFrame:
     """One row per distinct request_id: parsed fields, error, answers and response text."""
-    checked = validate(distinct_requests(requests), zones)
+    return answer_checked(validate(distinct_requests(requests), zones), points, zones)
+
+
+def answer_checked(checked: DataFrame, points: DataFrame, zones: DataFrame,
+                   counts: DataFrame | None = None) -> DataFrame:
+    """``answer_requests`` for a table already reduced and validated by ``validate``,
+    optionally with the footprints already reduced to (zone, confidence) counts."""
     valid_params = checked.where(F.col("error").isNull()).select(*PARAM_COLUMNS)
-    answered = attach_answers(checked, answer_params(points, zones, valid_params))
+    answered = attach_answers(checked, answer_params(points, zones, valid_params, counts))
     ok = F.col("error").isNull()
     masked = answered.select("request_id", "run_id", "ts", *PARAM_COLUMNS, "error",
                              *[F.when(ok, F.col(c)).alias(c) for c in ANSWER_COLUMNS])

@@ -16,7 +16,7 @@ from zonalytics.functions.quantiles import exact_percentiles
 from zonalytics.functions.zipf import folded_zipf_weights
 from zonalytics.operators import requests as R
 from zonalytics.operators import sampling as S
-from zonalytics.operators.zonal import CLIENT_THRESHOLDS
+from zonalytics.operators.zonal import CLIENT_THRESHOLDS, zone_confidence_counts
 from zonalytics.plans.zonal import catalog, footprint_points
 from zonalytics.session import work_path
 from zonalytics.sources.tables import read_table
@@ -122,10 +122,21 @@ def answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every distinct request, write the responses table and return it."""
+    """Answer every distinct request, write the responses table and return it.
+
+    The decoded requests and the footprints reduced to (zone, confidence) counts are
+    each written once first: the answer plan reads both several times (parameter
+    tuples, probes, the final join), and each read would otherwise scan and shuffle
+    the request table or the footprints again."""
     out = work_path(spark, "responses")
-    answers(spark, data_dir).select(*ANSWER_OUTPUT).write.parquet(out)
-    return spark.read.parquet(out)
+    zones = catalog(spark, data_dir)
+    points = footprint_points(spark, data_dir)
+    checked_requests(spark, data_dir).write.parquet(f"{out}/checked")
+    zone_confidence_counts(points, zones).write.parquet(f"{out}/counts")
+    answered = R.answer_checked(spark.read.parquet(f"{out}/checked"), points, zones,
+                                spark.read.parquet(f"{out}/counts"))
+    answered.select(*ANSWER_OUTPUT).write.parquet(f"{out}/responses")
+    return spark.read.parquet(f"{out}/responses")
 
 
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
