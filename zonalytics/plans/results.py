@@ -228,16 +228,22 @@ def _lookup_each(requests: DataFrame, store: DataFrame) -> DataFrame:
     r = requests.withColumn("_x", to_micros(F.col("ts"))).withColumn("_cell", F.floor(F.col("_x") / cell))
     j = r.join(s, (r["ref_key"] == s["_k"]) & (r["_cell"] == s["_cell"]), "left")
     ok = (F.col("_w") <= F.col("_x")) & (F.col("_x") < F.col("_e"))
-    # Latest written wins; among equal write times, the smallest value text.
+    # Latest written wins; among equal write times, the smallest value text. The
+    # request's own columns are grouping keys (one value per request_id), so the result
+    # needs no join back to the requests.
     best = F.min(F.when(ok, F.struct((-F.col("_w")).alias("_nw"), F.col("value").alias("value")))).alias("_b")
-    return j.groupBy("request_id").agg(best).join(requests, "request_id").select(
-        *requests.columns, F.col("_b.value").alias("_v"))
+    return j.groupBy(*requests.columns).agg(best).select(*requests.columns, F.col("_b.value").alias("_v"))
 
 
 def lookup_results(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """HIT with the stored value when a live result of the request's short key exists at
     ``as_of`` (or at each request's own ts), else MISS."""
-    reqs = R.with_keys(checked_requests(spark, data_dir).where(F.col("error").isNull()))
+    # The keyed requests are written once: the lookup reads them for the last request
+    # time and for the join, and each read would otherwise decode every body again.
+    out = work_path(spark, "lookup_requests")
+    R.with_keys(checked_requests(spark, data_dir).where(F.col("error").isNull())) \
+        .select("request_id", "ref_key", "ts").write.parquet(out)
+    reqs = spark.read.parquet(out)
     store = store_table(spark, data_dir)
     looked = _lookup_snapshot(reqs, store, _ts(as_of)) if as_of is not None else _lookup_each(reqs, store)
     hit = F.col("_v").isNotNull()
