@@ -7,7 +7,7 @@ bins of 2.5 or "5" can be told from an integer. All of it runs inside generated
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonalytics.functions.columns import python_float_text, shortest_decimal
@@ -40,42 +40,42 @@ def _absent(t: Column) -> Column:
     return t.isNull() | (t == "VOID")
 
 
-def parse_request_body(body: Column) -> Column:
-    """A struct of the decoded request fields and the first error, from a body text.
-
-    Fields: query_type, zone_id, zone_id_b (Q4 only), confidence_min (0.0 when absent or
-    null; a number or a numeric text), conf_text (the threshold as the sender wrote it:
-    an integer as an integer, a number in its shortest form, a text as sent, 0.0 when
-    absent), bins (5 by default for Q5, NULL for other types) and the validity facts the
-    error needs. Zone ids are checked later against the catalog.
-    """
-    v = F.try_parse_json(body)
-    top = F.schema_of_variant(v)
+def _raw_fields(v: Column, body: Column) -> dict[str, Column]:
+    """The values decoding reads from a body: its parsed VARIANT ``v`` and its text."""
+    c = "$.params.confidence_min"
+    return {
+        "top": F.schema_of_variant(v),
+        "tipo": _get(v, "$.tipo", "string"),
+        "zona": _get(v, "$.zona_id", "string"),
+        "zona_b": _get(v, "$.zona_id_b", "string"),
+        "ct": _json_type(v, c),
+        "c_text": _get(v, c, "string"),
+        "c_double": _get(v, c, "double"),
+        # VARIANT stores 0.0 and 0 alike, but the sender's text form tells an integer
+        # token from a float one, and the original key prints them differently.
+        "token": F.get_json_object(body, c),
+        "bt": _json_type(v, "$.params.bins"),
+        "b_long": _get(v, "$.params.bins", "long"),
+    }
+
+
+def _assemble(top: Column, tipo: Column, zona: Column, zona_b: Column, ct: Column, c_text: Column,
+              c_double: Column, token: Column, bt: Column, b_long: Column) -> Column:
     is_object = top.startswith("OBJECT<")
-    tipo = _get(v, "$.tipo", "string")
-    zona = _get(v, "$.zona_id", "string")
-    zona_b = _get(v, "$.zona_id_b", "string")
-    ct = _json_type(v, "$.params.confidence_min")
-    c_text = _get(v, "$.params.confidence_min", "string")
-    c_num = F.when(_is_number(ct), _get(v, "$.params.confidence_min", "double")).when(
-        ct == "STRING", c_text.try_cast("double"))
+    c_num = F.when(_is_number(ct), c_double).when(ct == "STRING", c_text.try_cast("double"))
     confidence = F.when(_absent(ct), F.lit(DEFAULT_CONFIDENCE)).otherwise(c_num)
     conf_ok = _absent(ct) | c_num.isNotNull()
-    # VARIANT stores 0.0 and 0 alike, but the sender's text form tells an integer token
-    # from a float one, and the original key prints them differently.
-    token = F.get_json_object(body, "$.params.confidence_min")
     sent = (
         F.when(_absent(ct), F.lit("0.0"))
         .when(_is_number(ct) & token.rlike(r"^-?[0-9]+$"), token)
-        .when(_is_number(ct), python_float_text(_get(v, "$.params.confidence_min", "double")))
+        .when(_is_number(ct), python_float_text(c_double))
         .otherwise(c_text)
     )
-    bt = _json_type(v, "$.params.bins")
-    b_long = F.when(bt == "BIGINT", _get(v, "$.params.bins", "long"))
+    b_int = F.when(bt == "BIGINT", b_long)
     is_q5 = tipo == "Q5"
     bins = F.when(is_q5, F.when(_absent(bt), F.lit(DEFAULT_BINS)).when(
-        (b_long >= 1) & (b_long <= _INT_MAX), b_long.cast("int")))
-    bins_ok = ~is_q5 | _absent(bt) | F.coalesce((b_long >= 1) & (b_long <= _INT_MAX), F.lit(False))
+        (b_int >= 1) & (b_int <= _INT_MAX), b_int.cast("int")))
+    bins_ok = ~is_q5 | _absent(bt) | F.coalesce((b_int >= 1) & (b_int <= _INT_MAX), F.lit(False))
     ok = F.coalesce(is_object, F.lit(False))
     return F.when(ok, F.struct(
         tipo.alias("query_type"), zona.alias("zone_id"),
@@ -85,6 +85,35 @@ def parse_request_body(body: Column) -> Column:
     ))
 
 
+def parse_request_body(body: Column) -> Column:
+    """A struct of the decoded request fields and the first error, from a body text.
+
+    Fields: query_type, zone_id, zone_id_b (Q4 only), confidence_min (0.0 when absent or
+    null; a number or a numeric text), conf_text (the threshold as the sender wrote it:
+    an integer as an integer, a number in its shortest form, a text as sent, 0.0 when
+    absent), bins (5 by default for Q5, NULL for other types) and the validity facts the
+    error needs. Zone ids are checked later against the catalog.
+
+    As one expression the body is parsed once per use of a field; for tables use
+    ``decode_request_bodies``, which parses each body once.
+    """
+    return _assemble(**_raw_fields(F.try_parse_json(body), body))
+
+
+def decode_request_bodies(df: DataFrame, body: str = "body", alias: str = "_p") -> DataFrame:
+    """``df`` with the struct of ``parse_request_body`` added as column ``alias``.
+
+    Decoding runs in three projections: the body parsed to VARIANT, the typed values read
+    from it, then the struct. Each is referenced many times by the next, so the optimizer
+    keeps them apart instead of inlining the parse into every field (which would parse
+    each body dozens of times)."""
+    cols = df.columns
+    parsed = df.select(*cols, F.try_parse_json(F.col(body)).alias("_rb_v"))
+    raw = _raw_fields(F.col("_rb_v"), F.col(body))
+    fields = parsed.select(*cols, *[c.alias(f"_rb_{k}") for k, c in raw.items()])
+    return fields.select(*cols, _assemble(**{k: F.col(f"_rb_{k}") for k in raw}).alias(alias))
+
+
 def first_error(parsed: Column, zone_ok: Column, zone_b_ok: Column) -> Column:
     """The first failing check of a parsed request, or NULL for a valid one."""
     qt = parsed["query_type"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from zonalytics.functions.buckets import ABOVE_ONE, equal_width_edge
 from zonalytics.functions.dimension import broadcast_if_small
-from zonalytics.functions.requests import complete_key, first_error, original_key, parse_request_body
+from zonalytics.functions.requests import complete_key, decode_request_bodies, first_error, original_key
 from zonalytics.operators.zonal import BUCKET_TYPE, _avg_area, _winner, cumulative_table
 
 REQUEST_COLUMNS = ["request_id", "run_id", "ts", "received_at", "body"]
@@ -40,7 +40,7 @@ def validate(requests: DataFrame, zones: DataFrame) -> DataFrame:
     Zone ids must equal a catalog id exactly; the catalog is joined by broadcast after a
     bounded size check.
     """
-    parsed = requests.select(*REQUEST_COLUMNS, parse_request_body(F.col("body")).alias("_p"))
+    parsed = decode_request_bodies(requests.select(*REQUEST_COLUMNS), "body", "_p")
     ids = broadcast_if_small(zones.select(F.col("zone_id").alias("_za")).distinct())
     ids_b = ids.select(F.col("_za").alias("_zb"))
     joined = (parsed.join(ids, parsed["_p.zone_id"] == ids["_za"], "left")
