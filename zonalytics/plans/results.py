@@ -275,13 +275,19 @@ def refresh_store(store: DataFrame, reqs: DataFrame, points: DataFrame, zones: D
 
 def refresh_results(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, ttl_s: int = 300,
                     run_id: str = "refresh") -> DataFrame:
-    """Write a new store snapshot with results for keys lacking a live one; return it."""
-    reqs = R.with_keys(checked_requests(spark, data_dir).where(F.col("error").isNull()))
+    """Write a new store snapshot with results for keys lacking a live one; return it.
+
+    The keyed valid requests are written once first: the refresh reads them for the
+    parameter tuples and again for the answer join, and each read would otherwise decode
+    every body again."""
+    out = work_path(spark, "store_snapshot")
+    R.with_keys(checked_requests(spark, data_dir).where(F.col("error").isNull())) \
+        .select("request_id", "ts", "ref_key", *R.PARAM_COLUMNS).write.parquet(f"{out}/requests")
+    reqs = spark.read.parquet(f"{out}/requests")
     snap = refresh_store(store_table(spark, data_dir), reqs, footprint_points(spark, data_dir),
                          catalog(spark, data_dir), _ts(as_of), ttl_s, run_id)
-    out = work_path(spark, "store_snapshot")
-    snap.write.parquet(out)
-    return spark.read.parquet(out)
+    snap.write.parquet(f"{out}/store")
+    return spark.read.parquet(f"{out}/store")
 
 
 LIVE_CELL_S = 3600
