@@ -140,7 +140,9 @@ def answer_request_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return answers(spark, data_dir).select("request_id", "response")
+    """The response text of every distinct request, from the written answers table, so
+    the request table and the footprints are each scanned once."""
+    return answer_request_table(spark, data_dir).select("request_id", "response")
 
 
 WARM_TYPES = ["Q1", "Q2", "Q3", "Q5"]
