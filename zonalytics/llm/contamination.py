@@ -6,7 +6,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations
 from math import ceil
-from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pandas as pd
@@ -14,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalytics.llm.words import words_of
 from zonalytics.sources.tables import read_table
 
 SHINGLE = 5
@@ -27,15 +27,6 @@ PART_BYTES = 16 << 20
 #: Windows fingerprinted at once.
 WINDOWS = 2000
 
-WORD_LETTERS = bytes.maketrans(
-    (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
-)
-
-
-def words_of(text: str) -> list[bytes]:
-    """Words without ASCII punctuation, A-Z in lower case."""
-    return text.encode("utf-8", "surrogatepass").translate(WORD_LETTERS).split()
-
 
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers so that every bit depends on all others."""
