@@ -11,13 +11,13 @@ from zonalytics.llm.words import words_of
 from zonalytics.sources.tables import read_table
 
 #: Labelled texts that the weights are fitted on, about.
-FITTED_ON = 4000
+FITTED_ON = 10_000
 #: Words with a weight: those whose texts differ most in severity from the others.
 WORDS = 1000
 #: Standard errors that such a difference must have at least; smaller ones are chance.
-APART = 6.0
+APART = 5.0
 STEPS = 400
-SHRINK = 1e-3
+SHRINK = 1e-4
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
