@@ -83,3 +83,13 @@ def python_float_text(x: Column) -> Column:
         F.abs(exp).cast("string"),
     )
     return F.when(s.contains("E") & ((exp < -4) | (exp >= 16)), sci).otherwise(shortest_decimal(x))
+
+
+def single_json(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else; NULL otherwise.
+
+    ``try_parse_json`` alone stops after the first value and accepts what follows it. As the
+    only element of an array, the value can have nothing behind it."""
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))

@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonalytics.functions.columns import python_float_text, shortest_decimal
+from zonalytics.functions.columns import python_float_text, shortest_decimal, single_json
 
 QUERY_TYPES = ["Q1", "Q2", "Q3", "Q4", "Q5"]
 DEFAULT_CONFIDENCE = 0.0
 DEFAULT_BINS = 5
+# A threshold sent as text must read as a plain number; casts alone take "NaN" and "0.5d".
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 # Error codes, in the order they are checked; a request carries the first that applies.
 ERRORS = ["malformed_request", "invalid_zone", "invalid_type", "invalid_zone_b", "invalid_confidence", "invalid_bins"]
@@ -62,7 +64,8 @@ def _raw_fields(v: Column, body: Column) -> dict[str, Column]:
 def _assemble(top: Column, tipo: Column, zona: Column, zona_b: Column, ct: Column, c_text: Column,
               c_double: Column, token: Column, bt: Column, b_long: Column) -> Column:
     is_object = top.startswith("OBJECT<")
-    c_num = F.when(_is_number(ct), c_double).when(ct == "STRING", c_text.try_cast("double"))
+    c_num = F.when(_is_number(ct), c_double).when(
+        (ct == "STRING") & c_text.rlike(NUMBER_TEXT), c_text.try_cast("double"))
     confidence = F.when(_absent(ct), F.lit(DEFAULT_CONFIDENCE)).otherwise(c_num)
     conf_ok = _absent(ct) | c_num.isNotNull()
     sent = (
@@ -97,7 +100,7 @@ def parse_request_body(body: Column) -> Column:
     As one expression the body is parsed once per use of a field; for tables use
     ``decode_request_bodies``, which parses each body once.
     """
-    return _assemble(**_raw_fields(F.try_parse_json(body), body))
+    return _assemble(**_raw_fields(single_json(body), body))
 
 
 def decode_request_bodies(df: DataFrame, body: str = "body", alias: str = "_p") -> DataFrame:
@@ -108,7 +111,7 @@ def decode_request_bodies(df: DataFrame, body: str = "body", alias: str = "_p")
     keeps them apart instead of inlining the parse into every field (which would parse
     each body dozens of times)."""
     cols = df.columns
-    parsed = df.select(*cols, F.try_parse_json(F.col(body)).alias("_rb_v"))
+    parsed = df.select(*cols, single_json(F.col(body)).alias("_rb_v"))
     raw = _raw_fields(F.col("_rb_v"), F.col(body))
     fields = parsed.select(*cols, *[c.alias(f"_rb_{k}") for k, c in raw.items()])
     return fields.select(*cols, _assemble(**{k: F.col(f"_rb_{k}") for k in raw}).alias(alias))

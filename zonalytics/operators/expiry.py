@@ -26,6 +26,10 @@ from pyspark.sql.types import LongType, StructField, StructType
 from zonalytics.functions.columns import from_micros, to_micros
 
 
+# Lifetime in seconds of results of a run that the run table doesn't know.
+DEFAULT_TTL_S = 300
+
+
 def _scan(keys: Sequence[str], n_ttl: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carry_key = None
@@ -58,7 +62,7 @@ def _scan(keys: Sequence[str], n_ttl: int):
                     nxt = np.searchsorted(seg, seg + life, side="left")
                     m = len(seg)
                     while i < m:
-                        k = int(nxt[i])
+                        k = max(int(nxt[i]), i + 1)
                         out[j, s + i:s + k] = seg[i]
                         last = int(seg[i])
                         i = k
@@ -80,7 +84,10 @@ def period_starts(events: DataFrame, keys: Sequence[str], ts: str, ttl_seconds:
     setting).
     """
     keys = list(keys)
-    ttl_cols = [(F.lit(int(t)) if isinstance(t, (int, float)) else t).cast("long") * 1_000_000 for t in ttl_seconds]
+    if any(isinstance(t, (int, float)) and t <= 0 for t in ttl_seconds):
+        raise ValueError(f"lifetimes must be positive, not {list(ttl_seconds)}")
+    ttl_cols = [F.lit(round(t * 1_000_000)) if isinstance(t, (int, float)) else (t * 1_000_000).cast("long")
+                for t in ttl_seconds]
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     collapsed = events.select(*keys, to_micros(F.col(ts)).alias("_t"), w.alias("_w"),
                               *[c.alias(f"_ttl{j}") for j, c in enumerate(ttl_cols)])
@@ -97,4 +104,4 @@ def ttl_periods(events: DataFrame, keys: Sequence[str], ts: str, ttl_s: int) ->
     starts = period_starts(events, keys, ts, [ttl_s])
     per = starts.groupBy(*keys, "_p0").agg(F.sum("_n").cast("long").alias("events"))
     return per.select(*keys, from_micros(F.col("_p0")).alias("period_start"),
-                      from_micros(F.col("_p0") + F.lit(int(ttl_s) * 1_000_000)).alias("period_end"), "events")
+                      from_micros(F.col("_p0") + F.lit(round(ttl_s * 1_000_000))).alias("period_end"), "events")

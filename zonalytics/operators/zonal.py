@@ -94,14 +94,11 @@ def compare_density(points: DataFrame, zones: DataFrame, pairs: DataFrame, t: fl
 def all_pairs_density(points: DataFrame, zones: DataFrame, t: float = 0.0) -> DataFrame:
     """Q4 for every ordered pair of catalog zones, a zone with itself included (m*m rows).
 
-    The pairs come from the counted catalog (at most LITERAL_ZONE_LIMIT ids are inlined),
-    and each side is an equi-join to the per-zone densities.
+    The catalog is paired with itself, as every pair is asked for; each side is then an
+    equi-join to the per-zone densities.
     """
-    boxes = _literal_boxes(zones)
-    if boxes is None:
-        raise ValueError("all_pairs_density needs a catalog small enough to list every pair")
-    ids = F.array(*[F.lit(b[0]) for b in boxes])
-    pairs = zones.select(F.col("zone_id").alias("zone_id_a"), F.explode(ids).alias("zone_id_b"))
+    ids = zones.select("zone_id").distinct()
+    pairs = ids.select(F.col("zone_id").alias("zone_id_a")).crossJoin(ids.select(F.col("zone_id").alias("zone_id_b")))
     return compare_density(points, zones, pairs, t)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.functions.columns import from_micros
+from zonalytics.functions.columns import from_micros, single_json
 from zonalytics.operators import requests as R
 from zonalytics.operators.expiry import period_starts
 from zonalytics.plans.logs import log_table
@@ -25,7 +25,7 @@ def post_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def is_json_object(body: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(body)).startswith("OBJECT<"), F.lit(False))
+    return F.coalesce(F.schema_of_variant(single_json(body)).startswith("OBJECT<"), F.lit(False))
 
 
 def decode_posts(posts: DataFrame) -> DataFrame:
@@ -62,12 +62,11 @@ def dedup_metric_posts(spark: SparkSession, data_dir: str, window_s: int = 5) ->
 
 def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: distinct valid requests, log rows and decodable posts, and how many
-    valid requests have no log row."""
-    valid = checked_requests(spark, data_dir).where(F.col("error").isNull()).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("valid_requests"))
+    valid requests have no log row. A run with only invalid input still has its row."""
+    valid = checked_requests(spark, data_dir).groupBy("run_id").agg(
+        F.count_if(F.col("error").isNull()).alias("valid_requests"))
     logs = log_table(spark, data_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("log_rows"))
-    posts = post_table(spark, data_dir).where(is_json_object(F.col("body"))).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("posts"))
+    posts = post_table(spark, data_dir).groupBy("run_id").agg(F.count_if(is_json_object(F.col("body"))).alias("posts"))
     j = valid.join(logs, "run_id", "full").join(posts, "run_id", "full")
     v, lr, p = (F.coalesce(c, F.lit(0)).cast("long") for c in (F.col("valid_requests"), F.col("log_rows"),
                                                                 F.col("posts")))
@@ -83,8 +82,9 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct key counts per run (HyperLogLog++, merged map-side)."""
     logs = log_table(spark, data_dir).groupBy("run_id").agg(
         F.approx_count_distinct("key", DISTINCT_RSD).alias("log_keys"))
-    reqs = R.with_keys(checked_requests(spark, data_dir).where(F.col("error").isNull())).groupBy("run_id").agg(
-        F.approx_count_distinct("key", DISTINCT_RSD).alias("request_keys"))
+    valid_key = F.when(F.col("error").isNull(), F.col("key"))
+    reqs = R.with_keys(checked_requests(spark, data_dir)).groupBy("run_id").agg(
+        F.approx_count_distinct(valid_key, DISTINCT_RSD).alias("request_keys"))
     j = logs.join(reqs, "run_id", "full")
     return j.select("run_id", F.coalesce("log_keys", F.lit(0)).cast("long").alias("log_keys"),
                     F.coalesce("request_keys", F.lit(0)).cast("long").alias("request_keys"))
@@ -97,9 +97,9 @@ _OBJECT = "coalesce(json_valid(body), false) AND json_type(CASE WHEN json_valid(
 
 LOG_RECONCILIATION_SQL = f"""
 WITH {CHECKED_CTE},
-v AS (SELECT run_id, count(*) AS n FROM checked WHERE error IS NULL GROUP BY run_id),
+v AS (SELECT run_id, count(*) FILTER (WHERE error IS NULL) AS n FROM checked GROUP BY run_id),
 l AS (SELECT run_id, count(*) AS n FROM request_log GROUP BY run_id),
-p AS (SELECT run_id, count(*) AS n FROM metric_posts WHERE {_OBJECT} GROUP BY run_id),
+p AS (SELECT run_id, count(*) FILTER (WHERE {_OBJECT}) AS n FROM metric_posts GROUP BY run_id),
 runs AS (SELECT run_id FROM v UNION SELECT run_id FROM l UNION SELECT run_id FROM p)
 SELECT r.run_id, CAST(coalesce(v.n, 0) AS BIGINT) AS valid_requests, CAST(coalesce(l.n, 0) AS BIGINT) AS log_rows,
        CAST(coalesce(p.n, 0) AS BIGINT) AS posts, CAST(coalesce(v.n, 0) - coalesce(l.n, 0) AS BIGINT) AS missing_in_log

@@ -177,10 +177,12 @@ def sample_keys(spark: SparkSession, data_dir: str, distribution: str = "zipf",
     return S.sample_zones(ids, "request_id", catalog(spark, data_dir), distribution, s, seed)
 
 
-def generate_requests(spark: SparkSession, data_dir: str, distribution: str = "zipf", seed: int = 0) -> DataFrame:
-    """A synthetic request table as large as the folder's request table (one count of
-    its rows), in the load client's mix over the folder's catalog."""
-    n = request_table(spark, data_dir).count()
+def generate_requests(spark: SparkSession, data_dir: str, n: int | None = None, distribution: str = "zipf",
+                      seed: int = 0) -> DataFrame:
+    """A synthetic request table of ``n`` rows in the load client's mix over the folder's
+    catalog; without ``n``, as many as the folder's request table has."""
+    if n is None:
+        n = request_table(spark, data_dir).count()
     return S.generate_requests(spark, n, catalog(spark, data_dir), distribution, seed=seed)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from zonalytics.functions.columns import from_micros, nan_to_null, to_micros
 from zonalytics.functions.dimension import broadcast_if_small
 from zonalytics.operators import requests as R
-from zonalytics.operators.expiry import period_starts, ttl_periods
+from zonalytics.operators.expiry import DEFAULT_TTL_S, period_starts, ttl_periods
 from zonalytics.operators.metrics import HIT, MISS, SOURCE_FOR
 from zonalytics.plans.logs import log_table
 from zonalytics.plans.requests import CHECKED_CTE, checked_requests
@@ -41,9 +41,13 @@ def run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "experiments", ["run_id", "ttl_s", "started_at", "ended_at", "cache_mb"])
 
 
-def _with_run_ttl(df: DataFrame, runs: DataFrame) -> DataFrame:
-    """Attach the run's lifetime (runs is a one-row-per-run dimension table)."""
-    return df.join(broadcast_if_small(runs.select("run_id", "ttl_s")), "run_id")
+def _with_run_ttl(df: DataFrame, runs: DataFrame, default: int | None = None) -> DataFrame:
+    """Attach the run's lifetime (runs is a one-row-per-run dimension table). Rows of an
+    unknown run are dropped, or get the lifetime ``default`` if one is given."""
+    known = broadcast_if_small(runs.select("run_id", "ttl_s"))
+    if default is None:
+        return df.join(known, "run_id")
+    return df.join(known, "run_id", "left").withColumn("ttl_s", F.coalesce("ttl_s", F.lit(default)))
 
 
 def is_error_value(value: Column) -> Column:
@@ -329,7 +333,7 @@ def result_store_live_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def _minute_grid(runs: DataFrame) -> DataFrame:
     n = (F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at")))
     return runs.select("run_id", "cache_mb", "started_at", "ended_at",
-                       F.explode(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(-1)))).alias("_k")) \
+                       F.explode(F.sequence(F.lit(0), F.greatest(n, F.lit(0)))).alias("_k")) \
         .where(F.timestamp_add("MINUTE", F.col("_k"), F.col("started_at")) < F.col("ended_at"))
 
 
@@ -425,7 +429,7 @@ def replay_labels(checked: DataFrame, runs: DataFrame) -> DataFrame:
     Valid requests of a run are taken in ts order, ties by request_id; a request opens a
     period of the run's lifetime when none covers its ts. The period scan runs on
     (run, key, ts) with the smallest request id of each time as that time's opener."""
-    valid = _with_run_ttl(R.with_keys(checked.where(F.col("error").isNull())), runs)
+    valid = _with_run_ttl(R.with_keys(checked.where(F.col("error").isNull())), runs, DEFAULT_TTL_S)
     starts = period_starts(valid, ["run_id", "key"], "ts", [F.col("ttl_s")])
     first_at = valid.groupBy("run_id", "key", to_micros(F.col("ts")).alias("_t")).agg(
         F.min("request_id").alias("_first"))

@@ -101,7 +101,7 @@ def confidence_histogram_edges(spark: SparkSession, data_dir: str, t: float = 0.
     return zonal.confidence_histogram_edges(footprint_points(spark, data_dir), catalog(spark, data_dir), edges, t)
 
 
-def zone_report(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.0, 0.5, 0.9)) -> DataFrame:
+def zone_report(spark: SparkSession, data_dir: str, thresholds: Sequence[float] = (0.0,)) -> DataFrame:
     return zonal.zone_report(footprint_points(spark, data_dir), catalog(spark, data_dir), thresholds)
 
 

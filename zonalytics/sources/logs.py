@@ -20,6 +20,7 @@ WIRE_NAMES = {"ts": "timestamp", "outcome": "evento", "key": "key", "latency_ms"
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
+GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
 def request_log(raw: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def request_log(raw: DataFrame) -> DataFrame:
 
 def _write_options(writer, line_sep: str = "\n"):
     return (writer.option("header", True).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("lineSep", line_sep)
+            .option("ignoreTrailingWhiteSpace", False).option("lineSep", line_sep).option("escape", '"')
             .option("timestampNTZFormat", ISO_MICROS).option("timestampFormat", ISO_MICROS))
 
 
@@ -62,8 +63,15 @@ def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
 
     A ``run_id=<id>`` folder layout supplies run_id; fails when no evento column exists.
     """
-    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).csv(path))
+    reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).option("escape", '"'))
+    # Run ids in folder names are text: "007" must not become 7.
+    guesses = spark.conf.get(GUESS_FOLDER_TYPES)
+    spark.conf.set(GUESS_FOLDER_TYPES, "false")
+    try:
+        raw = reader.csv(path)
+    finally:
+        spark.conf.set(GUESS_FOLDER_TYPES, guesses)
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     if "evento" not in raw.columns:
         raise ValueError(f"log CSV at {path} has no evento column; it has {raw.columns}")

@@ -36,8 +36,14 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, file_glob:
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """One table of a data folder read as a stream (the folder's other tables ignored)."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
+    """One table of a data folder read as a stream (the folder's other tables ignored).
+
+    A table is a single file or a folder of files; both give the same rows."""
+    path = table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    location, fs = _fs(spark, path)
+    if fs.getFileStatus(location).isDirectory():
+        return file_stream(spark, path, schema, max_files=max_files)
     return file_stream(spark, data_dir, schema, f"{name}.parquet", max_files)
 
 

@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from zonalytics.functions.columns import to_micros
 from zonalytics.functions.dimension import broadcast_if_small
 from zonalytics.operators import requests as R
-from zonalytics.operators.expiry import period_starts
+from zonalytics.operators.expiry import DEFAULT_TTL_S, period_starts
 from zonalytics.operators.metrics import HIT, MISS, SOURCE_FOR
 from zonalytics.operators.zonal import zone_confidence_counts
 from zonalytics.streaming.micro import read_outputs, run_to_end, write_batch
 
 US = 1_000_000
-# Lifetime for a run missing from the settings table, as the service's default.
-DEFAULT_TTL_S = 300
 STORE_CELL_S = 3600
 
 SERVE_OUT = ("request_id long, run_id string, key string, error string, outcome string, count long, "
