@@ -58,6 +58,21 @@ def test_exact_percentiles_match_numpy_on_many_groups(spark):
             assert got[f"g{g}"][name] == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
 
 
+def test_exact_percentiles_with_equal_values_and_a_few_timeouts(spark):
+    import numpy as np
+
+    groups = {
+        "hits": [1.0] * 5000 + [1.001] * 40 + [7000.0, 9999.5, 10000.0],
+        "small": [k * 1e-9 for k in range(1, 400)] + [0.0, -1e-9, -3.5, -3.5001],
+        "pair": [-2.0, 1e300],
+    }
+    df = spark.createDataFrame([(g, v) for g, vals in groups.items() for v in vals], "g string, v double")
+    qs = [0.01, 0.5, 0.9999]
+    for row in exact_percentiles(df.repartition(5), ["g"], "v", qs, ["a", "b", "c"]).collect():
+        assert row["m"] == len(groups[row["g"]])
+        assert [row[n] for n in "abc"] == pytest.approx(np.quantile(groups[row["g"]], qs).tolist(), rel=1e-12, abs=1e-20)
+
+
 def test_report_on_a_hand_written_log(spark):
     rows = [
         ("2026-03-02 09:00:00", "r", "MISS", "Q1:Z1:conf=0.0", 10.0, "generador_respuestas"),

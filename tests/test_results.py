@@ -4,6 +4,7 @@ against a plain loop."""
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,31 @@ def test_audit_matches_itself_on_fresh_answers(spark, sf001):
     warm = Q.warm_results(spark, sf001).where(F.col("query_type") == "Q1").limit(5).collect()
     for w in warm:
         assert w["count"] >= 0
+
+
+def test_lookup_finds_the_latest_live_row_among_lifetimes(spark):
+    import random
+
+    draw = random.Random(3)
+    start = datetime(2026, 3, 2, 8)
+
+    def at(seconds):
+        return start + timedelta(seconds=seconds)
+
+    # Made-up results, some of them written at the same time, some that never expire.
+    store = []
+    for n in range(300):
+        written, life = draw.randrange(0, 20_000, 5), draw.choice([30, 300, 4000] * 20 + [None])
+        store.append((draw.choice("ab"), "r", f"[{n}]", at(written), None if life is None else at(written + life)))
+    store += [("c", "r", '{"error": "x"}', at(0), None), ("c", "r", None, at(0), None)]
+    asked = [(n, draw.choice("abcd"), at(draw.randrange(0, 30_000, 5))) for n in range(400)]
+    found = P._lookup_each(
+        spark.createDataFrame(asked, "request_id long, ref_key string, ts timestamp_ntz"),
+        spark.createDataFrame(store, "key string, run_id string, value string, written_at timestamp_ntz, expires_at timestamp_ntz"),
+    )
+    expected = {}
+    for n, key, ts in asked:
+        live = [(w, v) for k, _, v, w, e in store if k == key != "c" and w <= ts and (e is None or ts < e)]
+        newest = max((w for w, _ in live), default=None)
+        expected[n] = min((v for w, v in live if w == newest), default=None)
+    assert {r["request_id"]: r["_v"] for r in found.collect()} == expected

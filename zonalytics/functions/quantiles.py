@@ -2,28 +2,38 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one buffer, so a run that
 holds a third of a large log would need it all in one task's memory. ``exact_percentiles``
-finds the same linearly interpolated values in three bounded steps: per-group range,
-per-group bucket counts (2^16 order-preserving buckets, combined map-side), and a rank
-inside only the few buckets that hold the wanted ranks.
+finds the same linearly interpolated values in two scans: the first counts values by
+magnitude, the second counts the distinct values of only those buckets that hold a wanted
+rank. Both counts are combined map-side, so equal values and large groups cost one row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zonalytics.functions.columns import nan_to_null
+from zonalytics.session import work_path
 
-BUCKETS = 1 << 16
+# Buckets per factor e of magnitude: values in one bucket differ by at most 0.1%.
+BUCKETS_PER_E = 1024
+# The logarithm of every positive double lies between -745 and 710.
+LOG_OFFSET = 746
 
 
 def _name(q: float) -> str:
     return "p" + f"{q * 100:g}".replace(".", "_")
 
 
+def magnitude_bucket(value: Column) -> Column:
+    """A number that never falls as ``value`` rises, fine-grained at every magnitude."""
+    size = F.floor((F.least(F.log(F.abs(value)), F.lit(710.0)) + LOG_OFFSET) * BUCKETS_PER_E).cast("int")
+    return F.when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0))
+
+
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
                       names: Sequence[str] | None = None) -> DataFrame:
     """Per group of ``keys`` (non-null): m = number of values and, for each q, the value at
@@ -33,38 +43,31 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequen
     keys = list(keys)
     names = list(names) if names is not None else [_name(q) for q in qs]
     vals = df.select(*keys, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
-    rng = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    # (v - lo) / (hi - lo) * B is monotone under IEEE rounding, so buckets keep value order.
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width * F.lit(float(BUCKETS))),
-                                       F.lit(BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
-    vb = vals.join(rng, keys).select(*keys, "_v", bucket.alias("_b"))
-    counts = vb.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.select(*keys, "_b", "_c", (F.sum("_c").over(w) - F.col("_c")).alias("_before"))
-    wanted = []
-    for i, q in enumerate(qs):
-        pos = F.lit(float(q)) * (F.col("_m") - 1).cast("double")
-        wanted.append(F.struct(F.lit(i).alias("qi"), F.lit("lo").alias("side"), F.floor(pos).cast("long").alias("rank")))
-        wanted.append(F.struct(F.lit(i).alias("qi"), F.lit("hi").alias("side"), F.ceil(pos).cast("long").alias("rank")))
-    targets = rng.select(*keys, F.explode(F.array(*wanted)).alias("t")).select(*keys, "t.qi", "t.side", "t.rank")
-    located = targets.join(cum, keys).where((F.col("rank") >= F.col("_before")) & (F.col("rank") < F.col("_before") + F.col("_c")))
-    located = located.select(*keys, "qi", "side", "_b", (F.col("rank") - F.col("_before") + 1).alias("_k"))
-    inside = vb.join(located.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
-    wb = Window.partitionBy(*keys, "_b").orderBy("_v")
-    ranked = inside.select(*keys, "_b", "_v", F.row_number().over(wb).alias("_k"))
-    picked = located.join(ranked, [*keys, "_b", "_k"]).select(*keys, "qi", "side", "_v")
-    aggs = []
-    for i in range(len(qs)):
-        aggs.append(F.max(F.when((F.col("qi") == i) & (F.col("side") == "lo"), F.col("_v"))).alias(f"_lo{i}"))
-        aggs.append(F.max(F.when((F.col("qi") == i) & (F.col("side") == "hi"), F.col("_v"))).alias(f"_hi{i}"))
-    wide = picked.groupBy(*keys).agg(*aggs).join(rng.select(*keys, "_m"), keys)
+    vals = vals.withColumn("_b", magnitude_bucket(F.col("_v")))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counts = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")).select(
+        *keys, "_b", "_c", F.sum("_c").over(group).alias("_m"), (F.sum("_c").over(upto) - F.col("_c")).alias("_before"))
+    positions = [F.lit(float(q)) * (F.col("_m") - 1).cast("double") for q in qs]
+    # Two neighbouring ranks for each percentile, counted from the start of their bucket.
+    ranks = {f"_r{side}{i}": rank(pos).cast("long") - F.col("_before")
+             for i, pos in enumerate(positions) for side, rank in (("lo", F.floor), ("hi", F.ceil))}
+    spots = counts.select(*keys, "_b", "_m", *[F.when((r >= 0) & (r < F.col("_c")), r).alias(n) for n, r in ranks.items()])
+    # Written once: the join then knows the size in bytes, and broadcasts only a small table.
+    path = work_path(df.sparkSession, "percentile_buckets")
+    spots.where(F.coalesce(*ranks).isNotNull()).write.parquet(path)
+    spots = df.sparkSession.read.schema(spots.schema).parquet(path)
+    inside = vals.join(spots, [*keys, "_b"]).groupBy(*keys, "_b", "_v").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.max(c).alias(c) for c in ["_m", *ranks]])
+    within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = inside.withColumn("_upto", F.sum("_n").over(within))
+    here = {n: (F.col(n) < F.col("_upto")) & (F.col(n) >= F.col("_upto") - F.col("_n")) for n in ranks}
+    found = placed.groupBy(*keys).agg(F.max("_m").alias("_m"), *[F.max(F.when(at, F.col("_v"))).alias(n) for n, at in here.items()])
     outs = []
-    for i, (q, n) in enumerate(zip(qs, names)):
-        pos = F.lit(float(q)) * (F.col("_m") - 1).cast("double")
-        frac = pos - F.floor(pos)
-        outs.append((F.col(f"_lo{i}") + frac * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(n))
-    return wide.select(*keys, F.col("_m").alias("m"), *outs)
+    for i, (pos, n) in enumerate(zip(positions, names)):
+        lo, hi = F.col(f"_rlo{i}"), F.col(f"_rhi{i}")
+        outs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(n))
+    return found.select(*keys, F.col("_m").alias("m"), *outs)
 
 
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],

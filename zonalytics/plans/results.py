@@ -216,34 +216,45 @@ LOOKUP_CELL_S = 3600
 
 
 def _lookup_each(requests: DataFrame, store: DataFrame) -> DataFrame:
-    """Each request against the rows live at its own ts. Store rows are spread over the
-    hourly cells they cover (rows that never expire up to the last request), requests
-    fall in one cell, and the equi-join on (key, cell) is followed by the exact test."""
-    cell = LOOKUP_CELL_S * US
-    last = requests.agg(F.max(to_micros(F.col("ts"))).alias("m")).first()["m"]
-    if last is None:
-        return requests.withColumn("_v", F.lit(None).cast("string"))
-    s = store.where(~is_error_value(F.col("value"))).select(
-        F.col("key").alias("_k"), "value", to_micros(F.col("written_at")).alias("_w"),
-        F.coalesce(to_micros(F.col("expires_at")), F.lit(last + 1)).alias("_e"))
-    s = s.where(F.col("_w") <= F.lit(last)).select(
-        "*", F.explode(F.sequence(F.floor(F.col("_w") / cell), F.floor((F.least(F.col("_e"), F.lit(last + 1)) - 1) / cell)))
-        .alias("_cell"))
-    r = requests.withColumn("_x", to_micros(F.col("ts"))).withColumn("_cell", F.floor(F.col("_x") / cell))
-    j = r.join(s, (r["ref_key"] == s["_k"]) & (r["_cell"] == s["_cell"]), "left")
-    ok = (F.col("_w") <= F.col("_x")) & (F.col("_x") < F.col("_e"))
-    # Latest written wins; among equal write times, the smallest value text. The
-    # request's own columns are grouping keys (one value per request_id), so the result
-    # needs no join back to the requests.
-    best = F.min(F.when(ok, F.struct((-F.col("_w")).alias("_nw"), F.col("value").alias("value")))).alias("_b")
-    return j.groupBy(*requests.columns).agg(best).select(*requests.columns, F.col("_b.value").alias("_v"))
+    """Each request against the rows live at its own ts: the latest written wins; among
+    equal write times, the smallest value text.
+
+    Of the rows of a key with the same lifetime, the latest written expires last, so a
+    request needs only that one for each lifetime. A running maximum over (key, lifetime,
+    hour) finds it, and each hour starts from the last row of the hours before. The work
+    grows with requests times lifetimes, of which a store has few."""
+    cell, never = LOOKUP_CELL_S * US, -1
+    place = ["_k", "_life", "_cell"]
+    at_cell = F.floor(F.col("_t") / cell).alias("_cell")
+    usable = F.col("value").isNotNull() & ~is_error_value(F.col("value"))
+    life = F.coalesce(to_micros(F.col("expires_at")) - to_micros(F.col("written_at")), F.lit(never))
+    written = store.where(usable & (F.col("expires_at").isNull() | (F.col("expires_at") > F.col("written_at")))) \
+        .select(F.col("key").alias("_k"), life.alias("_life"), to_micros(F.col("written_at")).alias("_t"), "value") \
+        .groupBy("_k", "_life", "_t").agg(F.min("value").alias("value")) \
+        .select("_k", "_life", at_cell, "_t", F.struct(F.col("_t").alias("_w"), "value").alias("_row"))
+    lives = written.select("_k", "_life").distinct()
+    asked = requests.select(F.col("ref_key").alias("_k"), to_micros(F.col("ts")).alias("_t"),
+                            F.struct(*requests.columns).alias("_request")) \
+        .join(lives, "_k", "left").select("_k", "_life", at_cell, "_t", "_request")
+    cells = written.select(*place, "_row").unionByName(asked.select(*place).distinct(), allowMissingColumns=True) \
+        .groupBy(*place).agg(F.max("_row").alias("_last"))
+    earlier = Window.partitionBy("_k", "_life").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    carried = cells.select(*place, (F.col("_cell") * cell).alias("_t"), F.max("_last").over(earlier).alias("_row"))
+    events = written.unionByName(carried).unionByName(asked, allowMissingColumns=True)
+    upto = Window.partitionBy(*place).orderBy("_t", F.col("_request").isNotNull()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = events.select("_request", "_life", "_t", F.max("_row").over(upto).alias("_row")).where(F.col("_request").isNotNull())
+    live = (F.col("_life") == never) | (F.col("_t") < F.col("_row._w") + F.col("_life"))
+    best = F.min(F.when(live & F.col("_row").isNotNull(), F.struct((-F.col("_row._w")).alias("_nw"), F.col("_row.value").alias("value"))))
+    return latest.select("_request.*", "_life", "_t", "_row").groupBy(*requests.columns).agg(best.alias("_b")) \
+        .select(*requests.columns, F.col("_b.value").alias("_v"))
 
 
 def lookup_results(spark: SparkSession, data_dir: str, as_of: str | None = None) -> DataFrame:
     """HIT with the stored value when a live result of the request's short key exists at
     ``as_of`` (or at each request's own ts), else MISS."""
-    # The keyed requests are written once: the lookup reads them for the last request
-    # time and for the join, and each read would otherwise decode every body again.
+    # The keyed requests are written once: the lookup reads them more than once, and each
+    # read would otherwise decode every body again.
     out = work_path(spark, "lookup_requests")
     R.with_keys(checked_requests(spark, data_dir).where(F.col("error").isNull())) \
         .select("request_id", "ref_key", "ts").write.parquet(out)
