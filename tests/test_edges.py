@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import csv
 import glob
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from zonalytics.functions.columns import single_json
+from zonalytics.functions.columns import from_micros, single_json, to_micros
 from zonalytics.functions.requests import decode_request_bodies
 from zonalytics.operators import zonal as Z
 from zonalytics.operators.expiry import period_starts
@@ -87,3 +87,20 @@ def test_density_pairs_of_a_large_catalog(spark):
 def test_report_defaults_and_requested_size(spark, sf0001):
     assert [r[0] for r in zonal.zone_report(spark, sf0001).select("confidence_min").distinct().collect()] == [0.0]
     assert requests.generate_requests(spark, sf0001, n=17).count() == 17
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Clocks in New York skip this hour.
+        times = [datetime(2026, 3, 8, 2, 30, 10, 5), datetime(1969, 12, 30, 1, 2, 3, 999_999)]
+        rows = [(t, "r", "HIT", "k", 1.5, "cache") for t in times]
+        log = spark.createDataFrame(rows, "ts timestamp_ntz, run_id string, outcome string, key string, latency_ms double, source string")
+        micros = log.select(to_micros("ts").alias("n"))
+        assert [r["n"] for r in micros.collect()] == [(t - datetime(1970, 1, 1)) // timedelta(microseconds=1) for t in times]
+        assert {r[0] for r in micros.select(from_micros("n")).collect()} == set(times)
+        write_log_csv(log, str(tmp_path / "log"))
+        assert {r["ts"] for r in read_log_csv(spark, str(tmp_path / "log")).collect()} == set(times)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

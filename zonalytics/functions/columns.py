@@ -26,9 +26,18 @@ def guarded_ratio(a: Column, b: Column) -> Column:
     return F.when(b > 0, a.cast("double") / b.cast("double")).otherwise(F.lit(0.0))
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """end - start in microseconds. The parts of the interval are summed because Spark's
+    ``timestamp_diff`` reads times without a zone in the session's zone."""
+    gap = end - start
+    whole = sum((F.extract(F.lit(part), gap).cast("long") * F.lit(size * 1_000_000)
+                 for part, size in (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60))), F.lit(0).cast("long"))
+    return whole + (F.extract(F.lit("SECOND"), gap) * 1_000_000).cast("long")
+
+
 def to_micros(c: Column | str) -> Column:
     """A timestamp_ntz as microseconds since 1970-01-01."""
-    return F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ), _col(c))
+    return micros_between(F.expr(EPOCH_NTZ), _col(c))
 
 
 def from_micros(c: Column | str) -> Column:
@@ -38,7 +47,7 @@ def from_micros(c: Column | str) -> Column:
 
 def seconds_between(start: Column, end: Column) -> Column:
     """end - start in seconds, exact to the microsecond."""
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(1e6)
+    return micros_between(start, end).cast("double") / F.lit(1e6)
 
 
 def zone_number(zone_id: Column | str) -> Column:

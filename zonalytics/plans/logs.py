@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from zonalytics.functions.columns import guarded_ratio, nan_to_null, seconds_between
+from zonalytics.functions.columns import from_micros, guarded_ratio, micros_between, nan_to_null, seconds_between, to_micros
 from zonalytics.functions.dimension import broadcast_if_small
 from zonalytics.functions.quantiles import approx_percentiles, exact_percentiles
 from zonalytics.operators import metrics as M
@@ -121,7 +121,7 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = log_table(spark, data_dir).withColumn("minute", F.date_trunc("minute", F.col("ts")).cast("timestamp_ntz"))
+    log = log_table(spark, data_dir).withColumn("minute", from_micros(F.floor(to_micros("ts") / 60_000_000) * 60_000_000))
     keys = ["run_id", "minute"]
     agg = log.groupBy(*keys).agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("outcome") == M.HIT).alias("hits"))
     pct = exact_percentiles(log, keys, "latency_ms", [0.5, 0.95], ["p50", "p95"]).drop("m")
@@ -161,10 +161,10 @@ def warmup_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     runs_b = broadcast_if_small(runs)
     log = log_table(spark, data_dir).join(runs_b, "run_id").where(
         (F.col("ts") >= F.col("started_at")) & (F.col("ts") < F.col("ended_at")))
-    slot = F.floor(F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ts")) / (SLOT_SECONDS * 1_000_000)).cast("int")
+    slot = F.floor(micros_between(F.col("started_at"), F.col("ts")) / (SLOT_SECONDS * 1_000_000)).cast("int")
     counts = log.groupBy("run_id", slot.alias("slot")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if(F.col("outcome") == M.HIT).alias("hits"))
-    dur = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at"))
+    dur = micros_between(F.col("started_at"), F.col("ended_at"))
     last = (F.ceil(dur / (SLOT_SECONDS * 1_000_000)) - 1).cast("int")
     grid = runs.where(dur > 0).select("run_id", F.explode(F.sequence(F.lit(0), last)).alias("slot"))
     out = grid.join(counts, ["run_id", "slot"], "left")

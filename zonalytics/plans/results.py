@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from zonalytics.functions.columns import from_micros, nan_to_null, to_micros
+from zonalytics.functions.columns import from_micros, micros_between, nan_to_null, to_micros
 from zonalytics.functions.dimension import broadcast_if_small
 from zonalytics.operators import requests as R
 from zonalytics.operators.expiry import DEFAULT_TTL_S, period_starts, ttl_periods
@@ -342,10 +342,10 @@ def result_store_live_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _minute_grid(runs: DataFrame) -> DataFrame:
-    n = (F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at")))
+    n = F.floor(micros_between(F.col("started_at"), F.col("ended_at")) / (60 * US))
     return runs.select("run_id", "cache_mb", "started_at", "ended_at",
-                       F.explode(F.sequence(F.lit(0), F.greatest(n, F.lit(0)))).alias("_k")) \
-        .where(F.timestamp_add("MINUTE", F.col("_k"), F.col("started_at")) < F.col("ended_at"))
+                       F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(n, F.lit(0)))).alias("_k")) \
+        .where(F.timestamp_add("MINUTE", F.col("_k").cast("int"), F.col("started_at")) < F.col("ended_at"))
 
 
 def _live_minutes(store: DataFrame, runs: DataFrame) -> DataFrame:
@@ -356,12 +356,12 @@ def _live_minutes(store: DataFrame, runs: DataFrame) -> DataFrame:
     start_us = to_micros(F.col("started_at"))
     w = to_micros(F.col("written_at")) - start_us
     e = F.coalesce(to_micros(F.col("expires_at")), to_micros(F.col("ended_at")) + 60 * US) - start_us
-    n = F.timestamp_diff("MINUTE", F.col("started_at"), F.col("ended_at"))
+    n = F.floor(micros_between(F.col("started_at"), F.col("ended_at")) / (60 * US))
     k_lo = F.greatest(F.ceil(w / F.lit(60 * US)), F.lit(0))
     k_hi = F.least(F.ceil(e / F.lit(60 * US)) - 1, n)
     rows = s.select("*", k_lo.alias("_lo"), k_hi.alias("_hi")).where(F.col("_hi") >= F.col("_lo"))
     return rows.select("*", F.explode(F.sequence(F.col("_lo"), F.col("_hi"))).alias("_k")) \
-        .where(F.timestamp_add("MINUTE", F.col("_k"), F.col("started_at")) < F.col("ended_at"))
+        .where(F.timestamp_add("MINUTE", F.col("_k").cast("int"), F.col("started_at")) < F.col("ended_at"))
 
 
 def store_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +374,7 @@ def store_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_id", "_k").agg(F.count(F.lit(1)).alias("writes"))
     grid = _minute_grid(runs)
     return grid.join(live, ["run_id", "_k"], "left").join(writes, ["run_id", "_k"], "left").select(
-        "run_id", F.timestamp_add("MINUTE", F.col("_k"), F.col("started_at")).alias("minute"),
+        "run_id", F.timestamp_add("MINUTE", F.col("_k").cast("int"), F.col("started_at")).alias("minute"),
         F.coalesce("live_keys", F.lit(0)).cast("long").alias("live_keys"),
         F.coalesce("writes", F.lit(0)).cast("long").alias("writes"))
 
@@ -386,7 +386,7 @@ def store_live_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("live_rows"), F.sum(size).alias("live_bytes"))
     grid = _minute_grid(runs)
     return grid.join(live, ["run_id", "_k"], "left").select(
-        "run_id", F.timestamp_add("MINUTE", F.col("_k"), F.col("started_at")).alias("minute"),
+        "run_id", F.timestamp_add("MINUTE", F.col("_k").cast("int"), F.col("started_at")).alias("minute"),
         F.col("cache_mb").cast("int").alias("cache_mb"),
         F.coalesce("live_rows", F.lit(0)).cast("long").alias("live_rows"),
         F.coalesce("live_bytes", F.lit(0)).cast("long").alias("live_bytes"))

@@ -19,7 +19,6 @@ LOG_COLUMNS = ["ts", "run_id", "outcome", "key", "latency_ms", "source"]
 WIRE_NAMES = {"ts": "timestamp", "outcome": "evento", "key": "key", "latency_ms": "latencia_ms", "source": "fuente"}
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 GUESS_FOLDER_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
@@ -45,11 +44,11 @@ def write_log_csv(log: DataFrame, path: str, header_pad: str = "", line_sep: str
     fields. ``header_pad`` surrounds each header name, as some writers pad them.
     """
     ts = F.col("ts")
+    fraction = F.pmod(to_micros(ts), F.lit(1_000_000))
+    seconds = F.replace(F.substring(ts.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
+    ts_text = F.concat(seconds, F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
     if drop_zero_fraction:
-        ts_text = F.when(to_micros(ts) % 1_000_000 == 0, F.date_format(ts, ISO_SECONDS)).otherwise(
-            F.date_format(ts, ISO_MICROS))
-    else:
-        ts_text = F.date_format(ts, ISO_MICROS)
+        ts_text = F.when(fraction == 0, seconds).otherwise(ts_text)
     cols = [ts_text.alias(f"{header_pad}{WIRE_NAMES['ts']}{header_pad}")]
     for c in ["outcome", "key", "latency_ms", "source"]:
         v = nan_to_null(c) if c == "latency_ms" else F.col(c)
