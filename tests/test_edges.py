@@ -14,7 +14,9 @@ from zonalytics.functions.requests import decode_request_bodies
 from zonalytics.operators import zonal as Z
 from zonalytics.operators.expiry import period_starts
 from zonalytics.plans import posts, requests, results, streams, zonal
+from zonalytics.sources.footprints import read_footprints_csv, write_footprints_csv
 from zonalytics.sources.logs import read_log_csv, write_log_csv
+from zonalytics.sources.zones import DEFAULT_ZONES
 
 
 def copy_tables(spark, source: str, target: str, names, files: int = 3, change=None) -> str:
@@ -104,3 +106,48 @@ def test_times_do_not_depend_on_the_session_zone(spark, tmp_path):
         assert {r["ts"] for r in read_log_csv(spark, str(tmp_path / "log")).collect()} == set(times)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_footprint_export_keeps_rows_whatever_the_polygon_text_and_column_order(spark, tmp_path):
+    text = 'POLYGON ((1 2, 3 4))\n"quoted", \\ and\r\nmore'
+    rows = [(text, 0.1 + 0.2, -33.5, None, float("nan")), (None, 1.0, 1e-7, 2.0, 0.5), ("\\", 1.0, 1e-7, 2.0, 0.5)]
+    table = spark.createDataFrame(rows, "geometry string, confidence double, latitude double, longitude double, area_in_meters double")
+    write_footprints_csv(table, str(tmp_path / "export"))
+    got = sorted(tuple(r) for r in read_footprints_csv(spark, str(tmp_path / "export")).collect())
+    assert got == [(-33.5, None, None, 0.1 + 0.2), (1e-7, 2.0, 0.5, 1.0), (1e-7, 2.0, 0.5, 1.0)]
+    write_footprints_csv(table.drop("latitude"), str(tmp_path / "narrow"))
+    with pytest.raises(ValueError, match="latitude"):
+        read_footprints_csv(spark, str(tmp_path / "narrow"))
+
+
+def test_appended_events_follow_the_log_and_keep_their_text(spark, sf0001, tmp_path):
+    # The event texts are made up for the test.
+    key = ' Q3:Z7 "x",\n\\ end '
+
+    def change(name, table):
+        post = table.limit(1).withColumn("run_id", F.lit("007"))
+        body = F.to_json(F.struct(F.lit("HIT").alias("evento"), F.lit(key).alias("key"), F.lit("").alias("fuente")))
+        return table.union(post.withColumn("body", body)) if name == "metric_posts" else table
+
+    folder = copy_tables(spark, sf0001, str(tmp_path / "tables"), ["metric_posts", "request_log"], change=change)
+    logs = posts.append_log_csv(spark, folder)
+    added = posts.decode_posts(posts.post_table(spark, folder))
+    assert logs.count() == spark.read.parquet(f"{sf0001}/request_log.parquet").count() + added.count()
+    new = logs.where("run_id = '007'").first()
+    assert (new["key"], new["outcome"], new["source"], new["latency_ms"]) == (key, "HIT", None, None)
+    assert new["ts"] == added.where("run_id = '007'").first()["ts"]
+
+
+def test_built_in_zones_need_no_catalog(spark, sf0001):
+    points = spark.read.parquet(f"{sf0001}/footprints.parquet").where("confidence >= 0 AND NOT isnan(confidence)")
+    counts = {r["zone_id"]: r["count"] for r in zonal.default_zone_report(spark, sf0001).collect()}
+    assert len(counts) == 5
+    for zone, _, south, north, west, east, _ in DEFAULT_ZONES:
+        inside = F.col("latitude").between(south, north) & F.col("longitude").between(west, east)
+        assert counts[zone] == points.where(inside).count()
+
+
+def test_hit_rates_at_repeated_lifetimes_count_once(spark, sf0001):
+    rates = {tuple(r) for r in results.hit_rate_by_ttl(spark, sf0001, [60, 60, 300]).collect()}
+    curve = {tuple(r) for r in results.ttl_hit_curve(spark, sf0001, [60, 300]).drop("periods").collect()}
+    assert rates == curve and rates

@@ -16,6 +16,9 @@ CASES = [
     ("log_dedup", L.LOG_DEDUP_SQL),
     ("merge_log_batch", L.MERGE_LOG_BATCH_SQL),
     ("latency_by_query_type", L.LATENCY_BY_QUERY_TYPE_SQL),
+    ("miss_latency_by_query_type", L.MISS_LATENCY_BY_QUERY_TYPE_SQL),
+    ("enrich_request_log", L.ENRICH_REQUEST_LOG_SQL),
+    ("preload_plan", L.PRELOAD_PLAN_SQL),
     ("latency_percentiles_by_outcome", L.LATENCY_PERCENTILES_BY_OUTCOME_SQL),
     ("per_minute_metrics", L.PER_MINUTE_METRICS_SQL),
     ("key_popularity_topk", L.KEY_POPULARITY_TOPK_SQL),

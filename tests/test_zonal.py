@@ -18,6 +18,8 @@ CASES = [
     ("all_pairs_density", Z.ALL_PAIRS_DENSITY_SQL),
     ("confidence_histogram", Z.CONFIDENCE_HISTOGRAM_SQL),
     ("density_threshold_curve", Z.DENSITY_THRESHOLD_CURVE_SQL),
+    ("zone_density_by_band", Z.ZONE_DENSITY_BY_BAND_SQL),
+    ("import_footprint_csv", Z.IMPORT_FOOTPRINT_CSV_SQL),
     ("zone_coverage", Z.ZONE_COVERAGE_SQL),
     ("filter_bbox", Z.FILTER_BBOX_SQL),
     ("assign_zones", Z.ASSIGN_ZONES_SQL),

@@ -260,6 +260,29 @@ def density_threshold_curve(points: DataFrame, zones: DataFrame, thresholds: Seq
     return out.select("zone_id", F.col("x").alias("confidence_min"), n.alias("count"), (n / F.col("area_km2")).alias("density"))
 
 
+def zone_density_by_band(points: DataFrame, zones: DataFrame, bands: int = 10) -> DataFrame:
+    """Density per zone and confidence band, and the zone's rank at the band's lower edge.
+
+    The bands cut [0, 1] evenly; the last one also holds 1.0. ``density_from`` counts all
+    footprints from the lower edge up, scores above 1 included. Footprints are reduced to one
+    count per zone and band; everything else is computed from those.
+    """
+    score = F.col("confidence")
+    band = F.when(score > 1, F.lit(bands)).otherwise(explicit_bucket(score, [b / bands for b in range(bands + 1)]))
+    counts = assign_zones(passing(points, 0.0), zones).groupBy("zone_id", band.alias("band")).count()
+    grid = zones.select("zone_id", "area_km2", F.explode(F.sequence(F.lit(0), F.lit(bands))).alias("band"))
+    n = F.coalesce("count", F.lit(0)).cast("long")
+    upwards = Window.partitionBy("zone_id").orderBy(F.col("band").desc())
+    by_band = grid.join(counts, ["zone_id", "band"], "left").select(
+        "zone_id", "band", n.alias("count"), (n / F.col("area_km2")).alias("density"),
+        (F.sum(n).over(upwards) / F.col("area_km2")).alias("density_from"))
+    # One row per catalog zone in each group.
+    highest = Window.partitionBy("band").orderBy(F.col("density_from").desc())
+    return by_band.where(F.col("band") < bands).select(
+        "zone_id", "band", (F.col("band") / bands).alias("conf_min"), ((F.col("band") + 1) / bands).alias("conf_max"),
+        "count", "density", "density_from", F.rank().over(highest).cast("int").alias("rank"))
+
+
 # ---------------------------------------------------------------------------------------
 # Catalog geometry.
 

@@ -13,7 +13,9 @@ from pyspark.sql.window import Window
 from zonalytics.functions.columns import from_micros, guarded_ratio, micros_between, nan_to_null, seconds_between, to_micros
 from zonalytics.functions.dimension import broadcast_if_small
 from zonalytics.functions.quantiles import approx_percentiles, exact_percentiles
+from zonalytics.functions.requests import QUERY_TYPES
 from zonalytics.operators import metrics as M
+from zonalytics.plans.zonal import CATALOG_CTE
 from zonalytics.session import work_path
 from zonalytics.sources.logs import LOG_COLUMNS, read_log_csv, request_log, write_log_csv
 from zonalytics.sources.tables import read_table
@@ -22,6 +24,11 @@ from zonalytics.sources.zones import zone_catalog
 REPORT_COLUMNS = ["run_id", "total", "hits", "misses", "hit_rate", "throughput", "p50", "p95", "eviction_rate",
                   "t_cache", "t_db", "cache_efficiency"]
 
+RUN_SETTINGS = ["cache_mb", "policy", "distribution", "ttl_s"]
+# Size of the service's response to each query type.
+RESPONSE_BYTES = {"Q1": 50_000, "Q2": 100_000, "Q3": 100_000, "Q4": 50_000, "Q5": 300_000}
+KEY_THRESHOLD = r"\Aconf=([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\z"
+
 
 def log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_log(read_table(spark, data_dir, "request_log"))
@@ -105,6 +112,61 @@ def latency_by_query_type(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("misses") > 0, F.col("_mm")).otherwise(0.0).alias("t_db"), "p50", "p95")
 
 
+def miss_latency_by_query_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency of misses per run and query type: which zonal query costs most to compute."""
+    keys = ["run_id", "query_type"]
+    log = log_table(spark, data_dir).withColumn("query_type", F.substring_index("key", ":", 1))
+    misses = log.where((F.col("outcome") == M.MISS) & F.col("query_type").isin(*QUERY_TYPES))
+    means = misses.groupBy(*keys).agg(F.count(F.lit(1)).alias("misses"), F.avg(nan_to_null("latency_ms")).alias("mean_ms"))
+    pct = exact_percentiles(misses, keys, "latency_ms", [0.5, 0.95], ["p50", "p95"]).drop("m")
+    return means.join(pct, keys, "left").select(*keys, "misses", "mean_ms", "p50", "p95")
+
+
+def with_key_parts(keyed: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add ``query_type``, ``zone_id`` and ``confidence_min``, read from the text of ``key``.
+
+    A part that is missing, malformed or not in the catalog is NULL; no row is dropped.
+    """
+    parts = F.split("key", ":")
+    number = F.regexp_extract(F.get(parts, F.lit(2)), KEY_THRESHOLD, 1)
+    known = broadcast_if_small(zones.select("zone_id"))
+    read = keyed.select(
+        "*", F.when(F.get(parts, F.lit(0)).isin(*QUERY_TYPES), F.get(parts, F.lit(0))).alias("query_type"),
+        F.get(parts, F.lit(1)).alias("_zone"), number.try_cast("double").alias("confidence_min"))
+    return read.join(known, F.col("_zone") == known["zone_id"], "left").drop("_zone")
+
+
+def enrich_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the log's analysis table: each row with the parts of its key and its run's settings."""
+    log = log_table(spark, data_dir).withColumn("latency_ms", nan_to_null("latency_ms"))
+    runs = broadcast_if_small(read_table(spark, data_dir, "experiments").select("run_id", *RUN_SETTINGS).dropDuplicates(["run_id"]))
+    out = work_path(spark, "enriched_log")
+    with_key_parts(log, zone_catalog(read_table(spark, data_dir, "zones"))).join(runs, "run_id", "left").select(
+        *LOG_COLUMNS, "query_type", "zone_id", "confidence_min", *RUN_SETTINGS).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def preload_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results to store before a run starts: most events per byte first, up to its memory cap.
+
+    The log is reduced to one row per run and key before anything is ranked. A run's
+    candidates are at most the well-formed keys: query types x zones x thresholds.
+    """
+    counts = log_table(spark, data_dir).groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("events"))
+    runs = read_table(spark, data_dir, "experiments").select("run_id", "cache_mb").dropDuplicates(["run_id"])
+    totals = counts.groupBy("run_id").agg(F.sum("events").alias("_all")).join(runs, "run_id")
+    keys = with_key_parts(counts, zone_catalog(read_table(spark, data_dir, "zones"))).dropna(
+        subset=["query_type", "zone_id", "confidence_min"])
+    size = F.create_map(*[F.lit(x) for pair in RESPONSE_BYTES.items() for x in pair])[F.col("query_type")].cast("long")
+    best = Window.partitionBy("run_id").orderBy((F.col("events") / F.col("bytes")).desc(), "key")
+    upto = best.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = keys.withColumn("bytes", size).select(
+        "run_id", F.row_number().over(best).alias("rank"), "key", "events", "bytes",
+        F.sum("bytes").over(upto).alias("_bytes"), F.sum("events").over(upto).alias("_events"))
+    return ranked.join(totals, "run_id").where(F.col("_bytes") <= F.col("cache_mb").cast("long") * 1_048_576).select(
+        "run_id", "rank", "key", "events", "bytes", (F.col("_events") / F.col("_all")).alias("coverage"))
+
+
 def latency_percentiles_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     log = log_table(spark, data_dir).where(F.col("outcome").isin(M.HIT, M.MISS))
     keys = ["run_id", "outcome"]
@@ -422,3 +484,41 @@ SELECT l.run_id, count(*) AS rows,
 FROM request_log l LEFT JOIN experiments e ON l.run_id = e.run_id
 GROUP BY l.run_id
 """
+
+MISS_LATENCY_BY_QUERY_TYPE_SQL = f"""
+SELECT run_id, split_part(key, ':', 1) AS query_type, count(*) AS misses, avg({_LAT}) AS mean_ms,
+       quantile_cont({_LAT}, 0.5) AS p50, quantile_cont({_LAT}, 0.95) AS p95
+FROM request_log WHERE outcome = 'MISS' AND split_part(key, ':', 1) IN ('Q1', 'Q2', 'Q3', 'Q4', 'Q5')
+GROUP BY 1, 2
+"""
+
+_ENRICHED_CTE = f"""{CATALOG_CTE},
+enriched AS (
+    SELECT l.ts, l.run_id, l.outcome, l.key, {_LAT} AS latency_ms, l.source,
+           CASE WHEN split_part(key, ':', 1) IN ('Q1', 'Q2', 'Q3', 'Q4', 'Q5') THEN split_part(key, ':', 1) END AS query_type,
+           cat.zone_id,
+           CASE WHEN regexp_full_match(split_part(key, ':', 3), 'conf=[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
+                THEN try_cast(substr(split_part(key, ':', 3), 6) AS DOUBLE) END AS confidence_min,
+           e.cache_mb, e.policy, e.distribution, e.ttl_s
+    FROM request_log l LEFT JOIN cat ON cat.zone_id = split_part(l.key, ':', 2)
+    LEFT JOIN experiments e ON e.run_id = l.run_id
+)"""
+
+ENRICH_REQUEST_LOG_SQL = f"WITH {_ENRICHED_CTE} SELECT * FROM enriched"
+
+PRELOAD_PLAN_SQL = f"""
+WITH {_ENRICHED_CTE},
+per_run AS (SELECT run_id, count(*) AS total FROM request_log GROUP BY 1),
+candidates AS (
+    SELECT run_id, key, any_value(cache_mb) AS cache_mb, count(*) AS events,
+           CASE any_value(query_type) WHEN 'Q5' THEN 300000 WHEN 'Q2' THEN 100000 WHEN 'Q3' THEN 100000 ELSE 50000 END AS bytes
+    FROM enriched WHERE query_type IS NOT NULL AND zone_id IS NOT NULL AND confidence_min IS NOT NULL
+    GROUP BY 1, 2
+),
+ranked AS (
+    SELECT *, row_number() OVER best AS rank, sum(bytes) OVER best AS upto, sum(events) OVER best AS served
+    FROM candidates WINDOW best AS (PARTITION BY run_id ORDER BY events / bytes DESC, key)
+)
+SELECT run_id, CAST(rank AS INT) AS rank, key, events, CAST(bytes AS BIGINT) AS bytes, served / total AS coverage
+FROM ranked JOIN per_run USING (run_id) WHERE upto <= cache_mb * 1048576::BIGINT
+"""

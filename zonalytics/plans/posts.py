@@ -15,6 +15,8 @@ from zonalytics.operators import requests as R
 from zonalytics.operators.expiry import period_starts
 from zonalytics.plans.logs import log_table
 from zonalytics.plans.requests import CHECKED_CTE, checked_requests
+from zonalytics.session import work_path
+from zonalytics.sources.logs import read_log_csv, write_log_csv
 from zonalytics.sources.tables import read_table
 
 POST_COLUMNS = ["received_at", "run_id", "body"]
@@ -60,6 +62,19 @@ def dedup_metric_posts(spark: SparkSession, data_dir: str, window_s: int = 5) ->
         from_micros(F.col("_t")).alias("received_at"), "run_id", "body")
 
 
+def append_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append posted events to each run's CSV log, and read all logs back.
+
+    The logs start with the rows of the request log. A run without a log gets one. Posts that
+    are not a JSON object add nothing. Empty texts are empty fields and come back as NULL.
+    """
+    path = work_path(spark, "log_csv")
+    for events, append in ((log_table(spark, data_dir), False), (decode_posts(post_table(spark, data_dir)), True)):
+        texts = {c: F.nullif(F.col(c), F.lit("")) for c in ("outcome", "key", "source")}
+        write_log_csv(events.withColumns(texts), path, append=append)
+    return read_log_csv(spark, path, line_breaks=True)
+
+
 def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: distinct valid requests, log rows and decodable posts, and how many
     valid requests have no log row. A run with only invalid input still has its row."""

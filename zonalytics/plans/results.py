@@ -87,6 +87,11 @@ def ttl_hit_curve(spark: SparkSession, data_dir: str, ttls: Sequence[int] = DEFA
                       hits.cast("long").alias("hits"), (hits / F.col("events")).alias("hit_rate"))
 
 
+def hit_rate_by_ttl(spark: SparkSession, data_dir: str, ttls: Sequence[int] = (30, 60, 300, 900)) -> DataFrame:
+    """Hit rate of an unlimited store at each of a few lifetimes; repeated ones count once."""
+    return ttl_hit_curve(spark, data_dir, tuple(dict.fromkeys(ttls))).drop("periods")
+
+
 def ideal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed hits beside an unlimited store's hits at the run's own lifetime."""
     log = _with_run_ttl(log_table(spark, data_dir), run_settings(spark, data_dir))

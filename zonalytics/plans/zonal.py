@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from zonalytics.functions.dimension import localize_if_small
 from zonalytics.operators import spatial, zonal
 from zonalytics.session import work_path
-from zonalytics.sources.footprints import POINT_COLUMNS, select_points
+from zonalytics.sources.footprints import POINT_COLUMNS, read_footprints_csv, select_points, write_footprints_csv
 from zonalytics.sources.tables import read_table
-from zonalytics.sources.zones import split_zone_catalog, zone_catalog
+from zonalytics.sources.zones import default_zones, split_zone_catalog, zone_catalog
 
 
 def footprint_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +105,28 @@ def zone_report(spark: SparkSession, data_dir: str, thresholds: Sequence[float]
     return zonal.zone_report(footprint_points(spark, data_dir), catalog(spark, data_dir), thresholds)
 
 
+def default_zone_report(spark: SparkSession, data_dir: str, t: float = 0.0) -> DataFrame:
+    """The zonal answers for the five built-in zones, for callers without a zone catalog."""
+    report = zonal.zone_report(footprint_points(spark, data_dir), default_zones(spark), [t])
+    return report.select("zone_id", "count", "avg_area", "total_area", "density", "distribution")
+
+
+def zone_density_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the confidence threshold changes the order of the zones."""
+    return zonal.zone_density_by_band(footprint_points(spark, data_dir), catalog(spark, data_dir))
+
+
+def import_footprint_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the footprints as gzip CSV, then convert the export into a typed table.
+
+    Later jobs read the table, which can be split and pruned, and not the CSV.
+    """
+    export, out = work_path(spark, "footprint_csv"), work_path(spark, "footprints")
+    write_footprints_csv(read_table(spark, data_dir, "footprints", POINT_COLUMNS), export)
+    read_footprints_csv(spark, export).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def density_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal.density_threshold_curve(footprint_points(spark, data_dir), catalog(spark, data_dir))
 
@@ -286,3 +308,25 @@ SELECT col AS "column", CAST(any_value(d.rows) AS BIGINT) AS rows,
 FROM cols, d
 GROUP BY col
 """
+
+ZONE_DENSITY_BY_BAND_SQL = f"""
+WITH {CATALOG_CTE},
+grid AS (SELECT zone_id, area_km2, b::INT AS band, b::DOUBLE / 10 AS lo, (b + 1)::DOUBLE / 10 AS hi
+         FROM cat, range(10) r(b)),
+counted AS (
+    SELECT g.zone_id, g.area_km2, g.band, g.lo, g.hi,
+           count(*) FILTER (WHERE p.confidence < g.hi OR (g.band = 9 AND p.confidence = 1.0)) AS n,
+           count(p.confidence) AS n_from
+    FROM grid g LEFT JOIN pairs p ON p.zone_id = g.zone_id AND p.confidence >= g.lo
+    GROUP BY ALL
+)
+SELECT zone_id, band, lo AS conf_min, hi AS conf_max, n AS count, n / area_km2 AS density,
+       n_from / area_km2 AS density_from,
+       CAST(rank() OVER (PARTITION BY band ORDER BY n_from / area_km2 DESC) AS INT) AS rank
+FROM counted
+"""
+
+IMPORT_FOOTPRINT_CSV_SQL = f"""
+WITH {CATALOG_CTE}
+SELECT latitude, longitude, area_in_meters, confidence FROM pts
+"""

@@ -28,14 +28,24 @@ def clean_points(points: DataFrame) -> DataFrame:
                          *[c for c in points.columns if c not in POINT_COLUMNS])
 
 
+def write_footprints_csv(footprints: DataFrame, path: str) -> None:
+    """Write all columns as gzip CSV with a header, sorted by name; NULL and NaN are empty.
+
+    Every field is quoted, so polygon text can hold commas, quotes and line breaks.
+    """
+    kinds = dict(footprints.dtypes)
+    columns = [(nan_to_null(c) if kinds[c] == "double" else F.col(c)).alias(c) for c in sorted(footprints.columns)]
+    footprints.select(*columns).write.csv(path, header=True, compression="gzip", quoteAll=True, escape='"')
+
+
 def read_footprints_csv(spark: SparkSession, path: str) -> DataFrame:
     """A footprint export as CSV with a header (gzip is read transparently).
 
-    Columns are bound by header name after the read, so extra or reordered columns in the
-    file cannot shift values into the wrong column. A gzip file is read by one task, so
-    convert it once with ``load_footprints`` before querying it repeatedly.
+    Columns are found by header name, so their order doesn't matter and others are dropped.
+    Empty fields and NaN become NULL. A missing file or column fails. A gzip file is read by
+    one task, so convert an export into a table once before querying it repeatedly.
     """
-    raw = spark.read.option("header", True).csv(path)
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"')
     raw = raw.toDF(*[c.strip() for c in raw.columns])
     require_columns(raw, POINT_COLUMNS, path)
-    return raw.select(*[F.col(c).try_cast("double").alias(c) for c in POINT_COLUMNS])
+    return clean_points(raw.select(*[F.col(c).try_cast("double").alias(c) for c in POINT_COLUMNS]))

@@ -36,12 +36,13 @@ def _write_options(writer, line_sep: str = "\n"):
 
 
 def write_log_csv(log: DataFrame, path: str, header_pad: str = "", line_sep: str = "\n",
-                  drop_zero_fraction: bool = False) -> None:
+                  drop_zero_fraction: bool = False, append: bool = False) -> None:
     """Write the log as CSV, one folder per run (``run_id=<id>``), in the wire names.
 
     Timestamps keep six fraction digits; with ``drop_zero_fraction`` a whole second is
     written without a fraction, as Python's isoformat does. NULL and NaN become empty
-    fields. ``header_pad`` surrounds each header name, as some writers pad them.
+    fields. ``header_pad`` surrounds each header name, as some writers pad them. With
+    ``append`` the rows go to further files of each run, and earlier lines stay as they are.
     """
     ts = F.col("ts")
     fraction = F.pmod(to_micros(ts), F.lit(1_000_000))
@@ -54,16 +55,19 @@ def write_log_csv(log: DataFrame, path: str, header_pad: str = "", line_sep: str
         v = nan_to_null(c) if c == "latency_ms" else F.col(c)
         cols.append(v.alias(f"{header_pad}{WIRE_NAMES[c]}{header_pad}"))
     out = log.select(*cols, "run_id")
-    _write_options(out.write.partitionBy("run_id"), line_sep).csv(path)
+    mode = "append" if append else "error"
+    _write_options(out.write.mode(mode).partitionBy("run_id"), line_sep).csv(path)
 
 
-def read_log_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_log_csv(spark: SparkSession, path: str, line_breaks: bool = False) -> DataFrame:
     """Read log CSV files by trimmed header name into the six log columns.
 
     A ``run_id=<id>`` folder layout supplies run_id; fails when no evento column exists.
+    With ``line_breaks`` values may hold line breaks; each file is then read by one task.
     """
     reader = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).option("escape", '"'))
+              .option("ignoreTrailingWhiteSpace", False).option("inferSchema", False).option("escape", '"')
+              .option("multiLine", line_breaks))
     # Run ids in folder names are text: "007" must not become 7.
     guesses = spark.conf.get(GUESS_FOLDER_TYPES)
     spark.conf.set(GUESS_FOLDER_TYPES, "false")
