@@ -13,7 +13,7 @@ from zonalytics.functions.columns import from_micros, single_json, to_micros
 from zonalytics.functions.requests import decode_request_bodies
 from zonalytics.operators import zonal as Z
 from zonalytics.operators.expiry import period_starts
-from zonalytics.plans import posts, requests, results, streams, zonal
+from zonalytics.plans import logs, posts, requests, results, streams, zonal
 from zonalytics.sources.footprints import read_footprints_csv, write_footprints_csv
 from zonalytics.sources.logs import read_log_csv, write_log_csv
 from zonalytics.sources.zones import DEFAULT_ZONES
@@ -130,10 +130,10 @@ def test_appended_events_follow_the_log_and_keep_their_text(spark, sf0001, tmp_p
         return table.union(post.withColumn("body", body)) if name == "metric_posts" else table
 
     folder = copy_tables(spark, sf0001, str(tmp_path / "tables"), ["metric_posts", "request_log"], change=change)
-    logs = posts.append_log_csv(spark, folder)
+    table = posts.append_log_csv(spark, folder)
     added = posts.decode_posts(posts.post_table(spark, folder))
-    assert logs.count() == spark.read.parquet(f"{sf0001}/request_log.parquet").count() + added.count()
-    new = logs.where("run_id = '007'").first()
+    assert table.count() == spark.read.parquet(f"{sf0001}/request_log.parquet").count() + added.count()
+    new = table.where("run_id = '007'").first()
     assert (new["key"], new["outcome"], new["source"], new["latency_ms"]) == (key, "HIT", None, None)
     assert new["ts"] == added.where("run_id = '007'").first()["ts"]
 
@@ -151,3 +151,24 @@ def test_hit_rates_at_repeated_lifetimes_count_once(spark, sf0001):
     rates = {tuple(r) for r in results.hit_rate_by_ttl(spark, sf0001, [60, 60, 300]).collect()}
     curve = {tuple(r) for r in results.ttl_hit_curve(spark, sf0001, [60, 300]).drop("periods").collect()}
     assert rates == curve and rates
+
+
+def test_windows_of_a_stream_equal_the_batch_result(spark, sf0001):
+    columns = ["run_id", "window_start", "events", "hits", "hit_rate", "p95"]
+    batch = logs.per_minute_metrics(spark, sf0001).withColumnRenamed("minute", "window_start")
+    want = {tuple(r)[:4]: tuple(r)[4:] for r in batch.select(*columns).collect()}
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in streams.stream_hit_rate_windows(spark, sf0001).select(*columns).collect()}
+    assert got.keys() == want.keys() and got
+    assert all(got[k] == pytest.approx(want[k], nan_ok=True) for k in want if want[k][1] is not None)
+
+
+def test_a_stream_goes_on_where_it_stopped(spark, sf0001, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "job")
+    log = spark.read.parquet(f"{sf0001}/request_log.parquet")
+    noon = F.lit("2026-03-07 12:00:00").cast("timestamp_ntz")
+    log.where(F.col("ts") < noon).write.parquet(f"{folder}/request_log.parquet")
+    first = streams.stream_hit_rate_windows(spark, folder, root=root).agg(F.sum("events")).first()[0]
+    log.where(F.col("ts") >= noon).write.mode("append").parquet(f"{folder}/request_log.parquet")
+    whole = streams.stream_hit_rate_windows(spark, folder, root=root)
+    assert first < log.count() == whole.agg(F.sum("events")).first()[0]
+    assert whole.count() == whole.select("run_id", "window_start").distinct().count()

@@ -137,6 +137,48 @@ def window_result(spark: SparkSession, root: str, width_s: int = 60) -> DataFram
     return emitted.unionByName(_window_final(latest_state(spark, f"{root}/open", WINDOW_STATE), width_s))
 
 
+LATENCY_STATE = "run_id string, window_start timestamp_ntz, latency double, events long, hits long"
+HIT_RATE_OUT = ("run_id string, window_start timestamp_ntz, window_end timestamp_ntz, events long, hits long, "
+                "hit_rate double, p95 double")
+
+
+def _hit_rates(counts: DataFrame, width_s: int) -> DataFrame:
+    return counts.groupBy("run_id", "window_start").agg(
+        F.sum("events").alias("events"), F.sum("hits").alias("hits"),
+        F.percentile("latency", F.lit(0.95), F.col("events")).alias("p95"),
+    ).select("run_id", "window_start", F.timestamp_add("SECOND", F.lit(int(width_s)), F.col("window_start")).alias("window_end"),
+             "events", "hits", (F.col("hits") / F.col("events")).alias("hit_rate"), "p95")
+
+
+def hit_rate_windows(log: DataFrame, root: str, lateness_s: float = 600, width_s: int = 60) -> None:
+    """Hit rate and p95 latency per run and window, each emitted once no on-time row can
+    change it. The state counts equal latencies of the open windows, so percentiles are
+    exact and the state doesn't grow with the stream."""
+    spark = log.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        ok, new_max = split_late(spark, root, batch, batch_id, "ts", lateness_s)
+        parts = ok.select("run_id", _window_start(F.col("ts"), width_s).alias("window_start"),
+                          nan_to_null("latency_ms").alias("latency"), F.lit(1).cast("long").alias("events"),
+                          F.when(F.col("outcome") == M.HIT, 1).otherwise(0).cast("long").alias("hits"))
+        merged = read_state(spark, f"{root}/open", batch_id, LATENCY_STATE).unionByName(parts) \
+            .groupBy("run_id", "window_start", "latency").agg(F.sum("events").alias("events"), F.sum("hits").alias("hits"))
+        if new_max is not None:
+            closed = to_micros(F.col("window_start")) + int(width_s) * US <= F.lit(new_max - int(lateness_s * US))
+            write_batch(_hit_rates(merged.where(closed), width_s), f"{root}/emitted", batch_id)
+            write_batch(merged.where(~closed), f"{root}/open", batch_id)
+        commit_watermark(spark, root, batch_id, new_max)
+        batch.unpersist()
+
+    run_to_end(log, root, handle)
+
+
+def hit_rate_result(spark: SparkSession, root: str, width_s: int = 60) -> DataFrame:
+    emitted = read_outputs(spark, f"{root}/emitted", HIT_RATE_OUT)
+    return emitted.unionByName(_hit_rates(latest_state(spark, f"{root}/open", LATENCY_STATE), width_s))
+
+
 TOP_STATE = "run_id string, window_start timestamp_ntz, key string, events long"
 TOP_OUT = "run_id string, window_start timestamp_ntz, rank int, key string, events long"
 
