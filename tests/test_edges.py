@@ -13,6 +13,7 @@ from zonalytics.functions.columns import from_micros, single_json, to_micros
 from zonalytics.functions.requests import decode_request_bodies
 from zonalytics.operators import zonal as Z
 from zonalytics.operators.expiry import period_starts
+from zonalytics.operators.requests import ANSWER_COLUMNS, with_keys
 from zonalytics.plans import logs, posts, requests, results, streams, zonal
 from zonalytics.sources.footprints import read_footprints_csv, write_footprints_csv
 from zonalytics.sources.logs import read_log_csv, write_log_csv
@@ -172,3 +173,33 @@ def test_a_stream_goes_on_where_it_stopped(spark, sf0001, tmp_path):
     whole = streams.stream_hit_rate_windows(spark, folder, root=root)
     assert first < log.count() == whole.agg(F.sum("events")).first()[0]
     assert whole.count() == whole.select("run_id", "window_start").distinct().count()
+
+
+def test_wrong_replies_match_a_plain_loop(spark, sf0001, tmp_path):
+    def change(name, table):
+        # Few zones and bins, so that requests share short keys with different questions.
+        pair = F.format_string('{"tipo": "Q4", "zona_id": "Z7", "zona_id_b": "Z%d"}', F.col("request_id") % 4 + 1)
+        bins = F.format_string('{"tipo": "Q5", "zona_id": "Z7", "params": {"bins": %d}}', F.col("request_id") % 3 + 3)
+        body = F.when(F.col("request_id") % 5 == 0, pair).when(F.col("request_id") % 5 == 1, bins).otherwise(F.col("body"))
+        soon = from_micros(F.pmod(to_micros("ts"), F.lit(3_600_000_000)))
+        return table.withColumns({"body": body, "ts": soon}) if name == "requests" else table
+
+    folder = copy_tables(spark, sf0001, str(tmp_path / "tables"), ["requests", "experiments", "footprints", "zones"], change=change)
+    answers = {r["request_id"]: str([r[c] for c in ANSWER_COLUMNS]) for r in requests.answer_request_table(spark, folder).collect()}
+    life = {r["run_id"]: r["ttl_s"] for r in results.run_settings(spark, folder).collect()}
+    store, want = {}, {}
+    rows = with_keys(requests.valid_requests(spark, folder)).select("ts", "request_id", "run_id", "query_type", "ref_key").collect()
+    for r in sorted(rows, key=lambda r: (r["ts"], r["request_id"])):
+        counts = want.setdefault((r["run_id"], r["query_type"]), [0, 0, 0])
+        counts[0] += 1
+        place = (r["run_id"], r["ref_key"])
+        stored_at, answer = store.get(place, (None, None))
+        if stored_at is None or (r["ts"] - stored_at).total_seconds() >= life.get(r["run_id"], 300):
+            store[place] = (r["ts"], answers[r["request_id"]])
+        else:
+            counts[1] += 1
+            counts[2] += answer != answers[r["request_id"]]
+    got = results.wrong_reply_replay(spark, folder).collect()
+    assert {(r["run_id"], r["query_type"]): [r["requests"], r["hits"], r["wrong_hits"]] for r in got} == want
+    assert sum(w for _, _, w in want.values()) > 0
+    assert all(r["wrong_share"] == r["wrong_hits"] / r["requests"] for r in got)

@@ -24,7 +24,7 @@ from zonalytics.operators import requests as R
 from zonalytics.operators.expiry import DEFAULT_TTL_S, period_starts, ttl_periods
 from zonalytics.operators.metrics import HIT, MISS, SOURCE_FOR
 from zonalytics.plans.logs import log_table
-from zonalytics.plans.requests import CHECKED_CTE, checked_requests
+from zonalytics.plans.requests import CHECKED_CTE, answer_request_table, checked_requests, valid_requests
 from zonalytics.plans.zonal import catalog, footprint_points
 from zonalytics.session import work_path
 from zonalytics.sources.tables import read_table
@@ -485,6 +485,33 @@ def cache_aside_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select("request_id", "run_id", "key", "outcome", "source")
 
 
+def wrong_reply_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the requests under the service's short keys, and count replies that were wrong.
+
+    A short key leaves out the second zone and the number of bins, so a stored result can be
+    returned for another question. Only hits whose complete key differs from that of the
+    request that stored the result need their answers compared.
+    """
+    path = work_path(spark, "short_keys")
+    known = _with_run_ttl(R.with_keys(valid_requests(spark, data_dir)), run_settings(spark, data_dir), DEFAULT_TTL_S)
+    known.select("request_id", "run_id", "query_type", "ref_key", "key", "ts", "ttl_s", to_micros("ts").alias("_t")).write.parquet(path)
+    requests, place = spark.read.parquet(path), ["run_id", "ref_key"]
+    starts = period_starts(requests, place, "ts", [F.col("ttl_s")]).select(*place, "_t", "_p0")
+    first = requests.groupBy(*place, F.col("_t").alias("_p0")).agg(F.min(F.struct("request_id", "key")).alias("stored"))
+    replies = requests.join(starts, [*place, "_t"]).join(first, [*place, "_p0"])
+    answers = answer_request_table(spark, data_dir).select("request_id", F.struct(*R.ANSWER_COLUMNS).alias("answer"))
+    doubtful = replies.where(F.col("key") != F.col("stored.key")).select(
+        "run_id", "query_type", "request_id", F.col("stored.request_id").alias("stored_id"))
+    given = answers.select(F.col("request_id").alias("stored_id"), F.col("answer").alias("given"))
+    wrong = doubtful.join(answers, "request_id").join(given, "stored_id").where(~F.col("answer").eqNullSafe(F.col("given")))
+    kinds = ["run_id", "query_type"]
+    totals = replies.groupBy(*kinds).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("request_id") != F.col("stored.request_id")).alias("hits"))
+    n = F.coalesce("wrong_hits", F.lit(0))
+    return totals.join(wrong.groupBy(*kinds).agg(F.count(F.lit(1)).alias("wrong_hits")), kinds, "left").select(
+        *kinds, "requests", "hits", n.alias("wrong_hits"), (n / F.col("requests")).alias("wrong_share"))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return.
 
