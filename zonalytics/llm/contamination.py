@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 from math import ceil
 
 import numpy as np
@@ -64,14 +64,12 @@ class BenchmarkIndex:
 
     @staticmethod
     def _shingles(at: np.ndarray) -> np.ndarray:
-        """Hashes of word shingles; zero where a word is in no item."""
-        count = len(at) - SHINGLE + 1
-        total, known = np.zeros(count, dtype=np.uint64), np.ones(count, dtype=bool)
+        """Hashes of word shingles, from the numbers of the words."""
+        size = len(at) - SHINGLE + 1
+        total = np.zeros(size, dtype=np.uint64)
         for n in range(SHINGLE):
-            part = at[n : n + count]
-            total = total * np.uint64(0x9E3779B97F4A7C15) + part.astype(np.uint64)
-            known &= part > 0
-        return np.where(known, _mixed(total), 0)
+            total = total * np.uint64(0x9E3779B97F4A7C15) + at[n : n + size].astype(np.uint64)
+        return _mixed(total)
 
     @staticmethod
     def _block_index(prints: np.ndarray) -> list[dict[int, set[int]]]:
@@ -97,12 +95,13 @@ class BenchmarkIndex:
         if len(words) < SHINGLE:
             return {}
         place = self.places.get
-        shingles = self._shingles(np.array([place(w, 0) for w in words], dtype=np.int64))
+        # Words that are in no item get numbers too: with one hash for all their shingles,
+        # the fingerprint of a changed item would lean to one side.
+        others = defaultdict(count(len(self.places) + 1).__next__)
+        shingles = self._shingles(np.array([place(w) or others[w] for w in words], dtype=np.int64))
         shared = np.zeros(len(shingles) + 1, dtype=np.int64)
-        some = np.flatnonzero(shingles)
-        if len(some) and len(self.known):
-            nearest = np.searchsorted(self.known[:-1], shingles[some])
-            shared[some + 1] = self.known[nearest] == shingles[some]
+        if len(self.known):
+            shared[1:] = self.known[np.searchsorted(self.known[:-1], shingles)] == shingles
         if not shared.any():
             return {}
         shared = shared.cumsum()
