@@ -107,21 +107,20 @@ class BenchmarkIndex:
         shared = shared.cumsum()
         found: dict[object, tuple[float, int, int]] = {}
         for size, items in self.sizes.items():
+            width = min(size, len(shingles))
             # Windows with fewer benchmark shingles than this cannot reach the similarity.
-            least = ceil(2 * SIMILARITY / (1 + SIMILARITY) * size - 1e-9)
-            if size > len(shingles):
-                continue
-            starts = np.flatnonzero(shared[size:] - shared[:-size] >= least)
+            least = ceil(SIMILARITY / (1 + SIMILARITY) * (size + width) - 1e-9)
+            starts = np.flatnonzero(shared[width:] - shared[:-width] >= least)
             for at in range(0, len(starts), WINDOWS):
                 some = starts[at : at + WINDOWS]
-                windows = shingles[some[:, None] + np.arange(size)]
+                windows = shingles[some[:, None] + np.arange(width)]
                 for start, window, value in zip(some.tolist(), windows, _fingerprints(windows).tolist()):
                     for item in self._candidates(size, value):
                         key, counts = items[item]
                         both = (counts & Counter(window.tolist())).total()
-                        similarity = both / (2 * size - both)
+                        similarity = both / (size + width - both)
                         if similarity >= SIMILARITY and similarity > found.get(key, (0.0,))[0]:
-                            found[key] = (similarity, start, size + SHINGLE - 1)
+                            found[key] = (similarity, start, width + SHINGLE - 1)
         return found
 
 
@@ -143,11 +142,11 @@ def benchmark_passages(
     best window. Documents without a match have no row, nor have null texts; repeated rows
     and repeated items are each reported. Case and ASCII punctuation don't count.
 
-    A window as long as the item slides over the whole text. Its SimHash over five-word
-    shingles finds the items within ``RADIUS`` bits through an index of blocks, and the share
-    of common shingles, each weighted by how often it occurs, decides: 0.8 or more. Windows
-    that lack the benchmark shingles to get there aren't fingerprinted. Items of fewer than
-    five words have no shingle and are never found.
+    A window as long as the item slides over the whole text; a text shorter than the item is
+    one window. Its SimHash over five-word shingles finds the items within ``RADIUS`` bits
+    through an index of blocks, and the share of common shingles, each weighted by how often
+    it occurs, decides: 0.8 or more. Windows that lack the benchmark shingles to get there
+    aren't fingerprinted. Items of fewer than five words have no shingle and are never found.
 
     Tasks hold one part of the benchmark at a time, of bounded size, and search all documents.
     """
