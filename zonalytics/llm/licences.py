@@ -5,6 +5,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -93,15 +94,11 @@ class Notices:
         places = [(n, w) for n, w in enumerate(words) if w in self.any]
         best: dict[str, tuple[float, int, int]] = {}
         for (name, template), telling in zip(self.templates, self.telling):
-            seen = -1
-            for n, word in places:
-                if word in telling and n > seen:
-                    start, seen = max(0, n - len(template)), n + len(template)
-                    # Matches must lie closely together, or common words would add up.
-                    match = self._dense(aligned(words[start:seen], template), len(template))
-                    share = len(match) / len(template)
-                    if share >= coverage and share > best.get(name, (0.0,))[0]:
-                        best[name] = (share, start + match[0][0], match[-1][0] - match[0][0] + 1)
+            at = [n for n, word in places if word in telling]
+            for count, start, size in self._matches(words, template, at, coverage):
+                share = count / len(template)
+                if share > best.get(name, (0.0,))[0]:
+                    best[name] = (share, start, size)
         kept: list[tuple[str, float, int, int]] = []
         sizes = {name: len(template) for name, template in self.templates}
         for name, (share, start, size) in sorted(best.items(), key=lambda m: (-m[1][0] * sizes[m[0]], m[0])):
@@ -110,10 +107,31 @@ class Notices:
         return kept
 
     @staticmethod
-    def _dense(pairs: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
-        """Most pairs that lie within a quarter more words than the template has."""
-        spans = [[p for p in pairs[n:] if p[0] - pairs[n][0] < size * 5 // 4 + 1] for n in range(len(pairs))]
-        return max(spans, key=len, default=[])
+    def _matches(
+        words: list[bytes], template: list[bytes], telling: list[int], coverage: float
+    ) -> list[tuple[int, int, int]]:
+        """Stretches that cover the template: words found, first word and number of words.
+
+        Every stretch between two template words near a telling one is aligned, if it has enough
+        template words. It is at most a quarter longer than the template, or common words would
+        add up.
+        """
+        width, least = len(template) * 5 // 4 + 1, max(1, ceil(coverage * len(template) - 1e-9))
+        wanted = set(template)
+        near = {m for n in telling for m in range(max(0, n - width + 1), min(len(words), n + width))}
+        near = sorted(n for n in near if words[n] in wanted)
+        found, seen = set(), {}
+        for n, start in enumerate(near):
+            for end in near[n + least - 1 : n + width]:
+                if end >= start + width:
+                    break
+                stretch = tuple(words[start : end + 1])
+                if stretch not in seen:
+                    seen[stretch] = aligned(stretch, template)
+                match = seen[stretch]
+                if len(match) >= least:
+                    found.add((len(match), start + match[0][0], match[-1][0] - match[0][0] + 1))
+        return sorted(found, key=lambda m: (-m[0], m[2], m[1]))
 
 
 def licence_notices(
