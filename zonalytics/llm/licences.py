@@ -85,31 +85,31 @@ class Notices:
     def found(self, text: str, coverage: float) -> list[tuple[str, float, int, int]]:
         """Best match of each licence: name, coverage, first word and number of words.
 
-        Where matches overlap, the one with most words found stays.
+        Where matches overlap, the one with most words found stays, then the one with the
+        shortest template.
         """
         data = text.encode("utf-8", "surrogatepass").lower()
         if not any(w in data for w in self.any):
             return []
         words = words_of(text)
         places = [(n, w) for n, w in enumerate(words) if w in self.any]
-        best: dict[str, tuple[float, int, int]] = {}
+        matches = []
         for (name, template), telling in zip(self.templates, self.telling):
             at = [n for n, word in places if word in telling]
-            for count, start, size in self._matches(words, template, at, coverage):
-                share = count / len(template)
-                if share > best.get(name, (0.0,))[0]:
-                    best[name] = (share, start, size)
-        kept: list[tuple[str, float, int, int]] = []
-        sizes = {name: len(template) for name, template in self.templates}
-        for name, (share, start, size) in sorted(best.items(), key=lambda m: (-m[1][0] * sizes[m[0]], m[0])):
-            if all(start >= k[2] + k[3] or k[2] >= start + size for k in kept):
-                kept.append((name, share, start, size))
-        return kept
+            found = self._matches(words, template, at, coverage)
+            matches += [(-count, len(template), size, start, name) for count, start, size in found]
+        taken, best = bytearray(len(words)), {}
+        for count, length, size, start, name in sorted(matches):
+            if not any(taken[start : start + size]):
+                taken[start : start + size] = b"\1" * size
+                match = (count / length, start, size)
+                best[name] = min(match, best.get(name, match))
+        return [(name, -share, start, size) for name, (share, start, size) in best.items()]
 
     @staticmethod
     def _matches(
         words: list[bytes], template: list[bytes], telling: list[int], coverage: float
-    ) -> list[tuple[int, int, int]]:
+    ) -> set[tuple[int, int, int]]:
         """Stretches that cover the template: words found, first word and number of words.
 
         Every stretch between two template words near a telling one is aligned, if it has enough
@@ -131,7 +131,7 @@ class Notices:
                 match = seen[stretch]
                 if len(match) >= least:
                     found.add((len(match), start + match[0][0], match[-1][0] - match[0][0] + 1))
-        return sorted(found, key=lambda m: (-m[0], m[2], m[1]))
+        return found
 
 
 def licence_notices(
