@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonalytics.llm.contamination import contaminated
-from zonalytics.llm.languages import UNDETERMINED, document_language_model, language
+from zonalytics.llm.languages import UNDETERMINED, document_language_model, has_letters, language
 from zonalytics.llm.packing import default_tokenizer, pack_documents
 from zonalytics.llm.secrets import linked_secrets, redacted
 from zonalytics.llm.simhash import near_duplicates
@@ -21,8 +21,14 @@ from zonalytics.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null, empty or without any letter."""
-    found = language(spark, document_language_model(docs), F.col("text"))
+    """Drop documents whose language can't be told: null, empty or without any letter.
+
+    Where no document to learn from has a language, all texts with letters stay.
+    """
+    model = document_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letters(F.col("text")))
+    found = language(spark, model, F.col("text"))
     return docs.where(found["lang"] != UNDETERMINED)
 
 

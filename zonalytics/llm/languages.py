@@ -142,6 +142,16 @@ def language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     return of(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; null has none."""
+
+    @F.pandas_udf("boolean")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, t or "")) for t in texts], dtype=bool)
+
+    return of(text)
+
+
 def _held_out(id_col: str = "doc_id") -> Column:
     """Whether a document belongs to the fifth that nothing is learned from."""
     return F.crc32(F.col(id_col).cast("string")) % 5 == 0
