@@ -33,12 +33,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group.
+    """Keep one row of each near-duplicate group: the one with the smallest id.
 
-    Rows with the same id are one document and stay or go together; rows without an id stay.
+    Rows count singly, whatever their ids: of rows with the same id and text one stays, and a
+    row without an id stays only if its group has no id at all.
     """
-    copies = near_duplicates(docs).where("component_id <> doc_id").select(F.col("doc_id").alias("copy"))
-    return docs.join(copies, docs["doc_id"] == copies["copy"], "left_anti")
+    # Row numbers hold only once they are written: a second reading may split the rows otherwise.
+    rows = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = near_duplicates(rows.select("row", F.col("document.text").alias("text")), id_col="row")
+    ids = rows.select("row", F.col("document.doc_id").alias("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = groups.join(ids, "row").groupBy("component_id").agg(F.min(order)["row"].alias("row"))
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
