@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -17,8 +18,8 @@ from tokenizers import Tokenizer
 from zonalytics.sources.tables import read_table
 
 END_OF_DOCUMENT = 2
-#: Words whose ids a Python worker remembers; at the limit it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a task remembers, some 200 bytes each; at the limit it starts afresh.
+REMEMBERED_WORDS = 400_000
 #: Sequences' worth of documents that wait in a task so that lengths can be combined.
 WAITING_SEQUENCES = 64
 ID_BYTES = 4
@@ -28,11 +29,15 @@ class WordIds(dict):
     """Token ids, as little-endian 32-bit bytes, of text between ASCII white space.
 
     For tokenizers that drop white space and ignore case, so that every word stands alone.
+    Special tokens written in a text, in exactly their case, are cut out first.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = {text: np.array([i], dtype="<u4").tobytes() for text, i in special.items()}
+        self.cut = re.compile("|".join(map(re.escape, special)) or "(?!)")
+        self.tokenizer.encode_special_tokens = True  # what is left of them is plain text
         self.marks = {mark: self._encode(mark) for mark in (b".", b",")}
 
     def _encode(self, word: bytes) -> bytes:
@@ -54,6 +59,13 @@ class WordIds(dict):
     def of(self, text: str) -> bytes:
         if len(self) > REMEMBERED_WORDS:
             self.clear()
+        ids, at = [], 0
+        for found in self.cut.finditer(text):
+            ids += [self._plain(text[at : found.start()]), self.special[found[0]]]
+            at = found.end()
+        return b"".join([*ids, self._plain(text[at:])])
+
+    def _plain(self, text: str) -> bytes:
         return b"".join([self[word] for word in text.encode("utf-8", "replace").lower().split()])
 
 
@@ -207,6 +219,7 @@ def pack_documents(
         pieces += packer.finish()
         if pieces:
             yield table(pieces)
+        words.clear()  # the worker lives on and may do other work next
 
     packed = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return packed.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
