@@ -240,7 +240,7 @@ def ttl_periods(log: DataFrame, root: str, ttl_s: int = 300, lateness_s: float =
         ok, new_max = split_late(spark, root, batch, batch_id, "ts", lateness_s)
         events = read_state(spark, f"{root}/open", batch_id, PERIOD_STATE).unionByName(
             ok.select("run_id", "key", "ts", F.lit(1).cast("long").alias("n")))
-        starts = period_starts(events, ["run_id", "key"], "ts", [ttl_s], weight="n").persist()
+        starts = period_starts(events, ["run_id", "key"], "ts", [ttl_s], weight="n", large=None).persist()
         if new_max is not None:
             final = F.col("_p0") + int(ttl_s) * US <= F.lit(new_max - int(lateness_s * US))
             write_batch(_periods(starts.where(final), ttl_s), f"{root}/emitted", batch_id)

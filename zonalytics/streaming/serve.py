@@ -51,7 +51,7 @@ def label_batch(valid: DataFrame, prior_store: DataFrame) -> DataFrame:
     """Valid requests (with key and ttl_s) labelled HIT or MISS in ts, then id, order."""
     hits = covered_by_store(valid, prior_store)
     rest = valid.join(hits, "request_id", "left_anti")
-    starts = period_starts(rest, ["run_id", "key"], "ts", [F.col("ttl_s")])
+    starts = period_starts(rest, ["run_id", "key"], "ts", [F.col("ttl_s")], large=None)
     first_at = rest.groupBy("run_id", "key", to_micros(F.col("ts")).alias("_t")).agg(F.min("request_id").alias("_first"))
     openers = starts.where(F.col("_t") == F.col("_p0")).join(first_at, ["run_id", "key", "_t"]).select(
         F.col("_first").alias("request_id"), F.lit(True).alias("_opens"))
