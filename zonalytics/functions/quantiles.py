@@ -34,42 +34,63 @@ def magnitude_bucket(value: Column) -> Column:
     return F.when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0))
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
-                      names: Sequence[str] | None = None) -> DataFrame:
-    """Per group of ``keys`` (non-null): m = number of values and, for each q, the value at
-    position q*(m-1) among the sorted non-null, non-NaN values, interpolated linearly
-    between neighbours. Groups without values are absent.
+def percentile_ranks(buckets: DataFrame, keys: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Where the wanted percentiles lie, given the number of values ``_c`` per group and bucket ``_b``.
+
+    One row for each bucket that holds a wanted rank: the group's number of values ``_m``
+    and, for the two neighbouring ranks of percentile i, ``_rlo{i}`` and ``_rhi{i}``, counted
+    from the start of the bucket.
     """
-    keys = list(keys)
-    names = list(names) if names is not None else [_name(q) for q in qs]
-    vals = df.select(*keys, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
-    vals = vals.withColumn("_b", magnitude_bucket(F.col("_v")))
     group = Window.partitionBy(*keys)
     upto = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counts = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")).select(
+    counts = buckets.select(
         *keys, "_b", "_c", F.sum("_c").over(group).alias("_m"), (F.sum("_c").over(upto) - F.col("_c")).alias("_before"))
     positions = [F.lit(float(q)) * (F.col("_m") - 1).cast("double") for q in qs]
-    # Two neighbouring ranks for each percentile, counted from the start of their bucket.
     ranks = {f"_r{side}{i}": rank(pos).cast("long") - F.col("_before")
              for i, pos in enumerate(positions) for side, rank in (("lo", F.floor), ("hi", F.ceil))}
     spots = counts.select(*keys, "_b", "_m", *[F.when((r >= 0) & (r < F.col("_c")), r).alias(n) for n, r in ranks.items()])
-    # Written once: the join then knows the size in bytes, and broadcasts only a small table.
-    path = work_path(df.sparkSession, "percentile_buckets")
+    # Written once: joins then know the size in bytes, and broadcast only a small table.
+    path = work_path(buckets.sparkSession, "percentile_buckets")
     spots.where(F.coalesce(*ranks).isNotNull()).write.parquet(path)
-    spots = df.sparkSession.read.schema(spots.schema).parquet(path)
-    inside = vals.join(spots, [*keys, "_b"]).groupBy(*keys, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.max(c).alias(c) for c in ["_m", *ranks]])
+    return buckets.sparkSession.read.schema(spots.schema).parquet(path)
+
+
+def percentiles_at(values: DataFrame, spots: DataFrame, keys: Sequence[str], qs: Sequence[float],
+                   names: Sequence[str]) -> DataFrame:
+    """The percentiles found by ``percentile_ranks``, from ``_w`` occurrences of each value ``_v`` in bucket ``_b``."""
+    ranks = [f"_r{side}{i}" for i in range(len(qs)) for side in ("lo", "hi")]
+    inside = values.join(spots, [*keys, "_b"]).groupBy(*keys, "_b", "_v").agg(
+        F.sum("_w").alias("_n"), *[F.max(c).alias(c) for c in ["_m", *ranks]])
     within = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = inside.withColumn("_upto", F.sum("_n").over(within))
     here = {n: (F.col(n) < F.col("_upto")) & (F.col(n) >= F.col("_upto") - F.col("_n")) for n in ranks}
     found = placed.groupBy(*keys).agg(F.max("_m").alias("_m"), *[F.max(F.when(at, F.col("_v"))).alias(n) for n, at in here.items()])
     outs = []
-    for i, (pos, n) in enumerate(zip(positions, names)):
-        lo, hi = F.col(f"_rlo{i}"), F.col(f"_rhi{i}")
+    for i, (q, n) in enumerate(zip(qs, names)):
+        pos, lo, hi = F.lit(float(q)) * (F.col("_m") - 1).cast("double"), F.col(f"_rlo{i}"), F.col(f"_rhi{i}")
         outs.append((lo + (pos - F.floor(pos)) * (hi - lo)).alias(n))
     return found.select(*keys, F.col("_m").alias("m"), *outs)
 
 
+def bucketed_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The non-null, non-NaN values ``_v`` of each group with their bucket ``_b``."""
+    vals = df.select(*keys, nan_to_null(F.col(value)).alias("_v")).where(F.col("_v").isNotNull())
+    return vals.withColumn("_b", magnitude_bucket(F.col("_v")))
+
+
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
+                      names: Sequence[str] | None = None) -> DataFrame:
+    """Per group of ``keys`` (non-null): m = number of values and, for each q, the value at
+    position q*(m-1) among the sorted non-null, non-NaN values, interpolated linearly
+    between neighbours. Groups without values are absent.
+    """
+    keys = list(keys)
+    names = list(names) if names is not None else [_name(q) for q in qs]
+    vals = bucketed_values(df, keys, value)
+    spots = percentile_ranks(vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")), keys, qs)
+    return percentiles_at(vals.withColumn("_w", F.lit(1)), spots, keys, qs, names)
+
+
 def approx_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
                        names: Sequence[str] | None = None, accuracy: int = 10_000) -> DataFrame:
     """Per group: m = number of values and actual values whose rank is within m/accuracy

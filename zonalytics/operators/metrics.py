@@ -54,31 +54,36 @@ def eviction_series(samples: DataFrame, by: str = "run_id") -> DataFrame:
         "*", guarded_ratio(F.col("evicted"), minutes).alias("rate_per_min"))
 
 
-def log_report(log: DataFrame, evictions: DataFrame | None = None, by: Sequence[str] = ("run_id",)) -> DataFrame:
-    """The experiment report per group of ``by``.
+REPORT_PERCENTILES = {"p50": 0.5, "p95": 0.95}
+# How the totals of two parts of a log become those of both.
+TOTALS = {"total": F.sum, "hits": F.sum, "misses": F.sum, "first_ts": F.min, "last_ts": F.max,
+          "hit_latency": F.sum, "hit_latencies": F.sum, "miss_latency": F.sum, "miss_latencies": F.sum}
 
-    total counts every row; hits and misses are exact HIT and MISS rows. throughput and
-    eviction_rate divide by the span from first to last ts (0 for a zero span). p50 and
-    p95 interpolate linearly over non-null, non-NaN latencies. Nothing is rounded.
-    """
-    by = list(by)
+
+def log_totals(log: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, the counts and sums that a report needs besides percentiles; see ``TOTALS``."""
     o, lat = F.col("outcome"), nan_to_null("latency_ms")
-    agg = log.groupBy(*by).agg(
-        *outcome_counts(o), F.min("ts").alias("_t0"), F.max("ts").alias("_t1"),
-        F.avg(F.when(o == HIT, lat)).alias("_mh"), F.avg(F.when(o == MISS, lat)).alias("_mm"),
-    )
-    pct = exact_percentiles(log, by, "latency_ms", [0.5, 0.95], ["p50", "p95"]).drop("m")
-    out = agg.join(pct, by, "left")
+    hit, miss = F.when(o == HIT, lat), F.when(o == MISS, lat)
+    return log.groupBy(*by).agg(
+        *outcome_counts(o), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.sum(hit).alias("hit_latency"), F.count(hit).alias("hit_latencies"),
+        F.sum(miss).alias("miss_latency"), F.count(miss).alias("miss_latencies"))
+
+
+def report_of(totals: DataFrame, percentiles: DataFrame, evictions: DataFrame | None, by: Sequence[str]) -> DataFrame:
+    """The report from each group's totals, its percentiles and its evictions."""
+    out = totals.join(percentiles.drop("m"), by, "left")
     if evictions is not None:
         out = out.join(evictions, by, "left")
     else:
         out = out.withColumn("evictions", F.lit(0).cast("long"))
-    span = seconds_between(F.col("_t0"), F.col("_t1"))
-    t_cache = F.when(F.col("hits") > 0, F.col("_mh")).otherwise(F.lit(0.0))
-    t_db = F.when(F.col("misses") > 0, F.col("_mm")).otherwise(F.lit(0.0))
+    span = seconds_between(F.col("first_ts"), F.col("last_ts"))
+    # A class without rows has latency 0; one whose latencies are all missing has none.
+    t_cache = F.when(F.col("hits") > 0, F.try_divide("hit_latency", "hit_latencies")).otherwise(F.lit(0.0))
+    t_db = F.when(F.col("misses") > 0, F.try_divide("miss_latency", "miss_latencies")).otherwise(F.lit(0.0))
     out = out.select(
         *by, "total", "hits", "misses", guarded_ratio(F.col("hits"), F.col("total")).alias("hit_rate"),
-        guarded_ratio(F.col("total"), span).alias("throughput"), "p50", "p95",
+        guarded_ratio(F.col("total"), span).alias("throughput"), *REPORT_PERCENTILES,
         guarded_ratio(F.coalesce(F.col("evictions"), F.lit(0)), span / 60.0).alias("eviction_rate"),
         t_cache.alias("t_cache"), t_db.alias("t_db"),
     )
@@ -86,6 +91,18 @@ def log_report(log: DataFrame, evictions: DataFrame | None = None, by: Sequence[
     return out.withColumn("cache_efficiency", eff)
 
 
+def log_report(log: DataFrame, evictions: DataFrame | None = None, by: Sequence[str] = ("run_id",)) -> DataFrame:
+    """The experiment report per group of ``by``.
+
+    total counts every row; hits and misses are exact HIT and MISS rows. throughput and
+    eviction_rate divide by the span from first to last ts (0 for a zero span). p50 and
+    p95 interpolate linearly over non-null, non-NaN latencies. Nothing is rounded.
+    """
+    by = list(by)
+    pct = exact_percentiles(log, by, "latency_ms", list(REPORT_PERCENTILES.values()), list(REPORT_PERCENTILES))
+    return report_of(log_totals(log, by), pct, evictions, by)
+
+
 def key_part(key: Column, i: int) -> Column:
     """The i-th colon-separated part of a key (0-based), or NULL when it has fewer parts."""
     parts = F.split(key, ":", -1)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zonalytics.functions.columns import from_micros, nan_to_null, to_micros
+from zonalytics.functions.quantiles import bucketed_values, percentile_ranks, percentiles_at
 from zonalytics.operators import metrics as M
 from zonalytics.operators.expiry import period_starts
 from zonalytics.plans.logs import REPORT_COLUMNS
@@ -64,23 +65,50 @@ def ingested(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 # The experiment report.
 
 
+TOTALS_STATE = ("run_id string, total long, hits long, misses long, first_ts timestamp_ntz, last_ts timestamp_ntz, "
+                "hit_latency double, hit_latencies long, miss_latency double, miss_latencies long")
+BUCKET_STATE = "run_id string, _b int, _c long"
+VALUES = "run_id string, _b int, _v double, _w long"
+# Buckets named one by one when stored latencies are read; beyond that, all are read.
+NAMED_BUCKETS = 1000
+
+
 def log_report(log: DataFrame, root: str, evictions: DataFrame) -> None:
-    """Keep ``root/report`` current: each batch stores its rows by run and recomputes
-    the report of the runs it touched from their stored rows only (partition pruning on
-    run_id), so exact percentiles stay exact."""
-    spark = log.sparkSession
+    """Keep ``root/report`` current: each batch adds a row for every run it touched.
+
+    The state has one row of totals per run, and the number of latencies per run and
+    magnitude, which doesn't grow with the stream. Batches also store how often each latency
+    occurred, sorted by magnitude. The state tells in which magnitudes a run's percentiles
+    lie, so a batch reads only the stored latencies around them, and they stay exact."""
+    spark, by = log.sparkSession, ["run_id"]
+    qs, names = list(M.REPORT_PERCENTILES.values()), list(M.REPORT_PERCENTILES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*LOG_COLUMNS)
-        rows.write.mode("overwrite").partitionBy("run_id").parquet(f"{root}/rows/batch_id={batch_id}")
-        # The runs of one batch: a handful of ids, bounded by the experiment table.
-        touched = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
-        if not touched:
-            return
-        stored = spark.read.option("basePath", f"{root}/rows").parquet(f"{root}/rows") \
-            .where((F.col("batch_id") <= batch_id) & F.col("run_id").isin(touched))
-        report = M.log_report(stored.select(*LOG_COLUMNS), evictions).select(*REPORT_COLUMNS)
+        batch = batch.select(*LOG_COLUMNS).persist()
+        new = M.log_totals(batch, by)
+        before = read_state(spark, f"{root}/totals", batch_id, TOTALS_STATE)
+        touched = F.max("_new").alias("_new")
+        totals = before.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True))) \
+            .groupBy(*by).agg(*[add(c).alias(c) for c, add in M.TOTALS.items()], touched).persist()
+        write_batch(totals.drop("_new"), f"{root}/totals", batch_id)
+
+        values = bucketed_values(batch, by, "latency_ms").groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_w"))
+        write_batch(values.sort("_b"), f"{root}/latencies", batch_id)
+        added = read_outputs(spark, f"{root}/latencies", VALUES, batch_id, batch_id).groupBy(*by, "_b").agg(F.sum("_w").alias("_c"))
+        write_batch(read_state(spark, f"{root}/magnitudes", batch_id, BUCKET_STATE).unionByName(added)
+                    .groupBy(*by, "_b").agg(F.sum("_c").alias("_c")), f"{root}/magnitudes", batch_id)
+
+        changed = totals.where("_new").drop("_new")
+        magnitudes = latest_state(spark, f"{root}/magnitudes", BUCKET_STATE, batch_id).join(changed.select(*by), by, "left_semi")
+        spots = percentile_ranks(magnitudes, by, qs)
+        stored = read_outputs(spark, f"{root}/latencies", VALUES, batch_id)
+        wanted = [r["_b"] for r in spots.select("_b").distinct().limit(NAMED_BUCKETS + 1).collect()]
+        if len(wanted) <= NAMED_BUCKETS:
+            stored = stored.where(F.col("_b").isin(wanted))
+        report = M.report_of(changed, percentiles_at(stored, spots, by, qs, names), evictions, by).select(*REPORT_COLUMNS)
         write_batch(report.withColumn("_batch", F.lit(batch_id)), f"{root}/report", batch_id)
+        totals.unpersist()
+        batch.unpersist()
 
     run_to_end(log, root, handle)
 

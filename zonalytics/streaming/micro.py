@@ -90,13 +90,14 @@ def read_state(spark: SparkSession, folder: str, before: int, schema) -> DataFra
     return spark.read.schema(schema).parquet(f"{folder}/{BATCH}={earlier[-1]}")
 
 
-def latest_state(spark: SparkSession, folder: str, schema) -> DataFrame:
-    return read_state(spark, folder, 2 ** 62, schema)
+def latest_state(spark: SparkSession, folder: str, schema, upto: int = 2 ** 62) -> DataFrame:
+    """The newest state, or that of batch ``upto`` if later ones exist."""
+    return read_state(spark, folder, upto + 1, schema)
 
 
-def read_outputs(spark: SparkSession, folder: str, schema, upto: int | None = None) -> DataFrame:
-    """All batch outputs of ``folder`` (those up to batch ``upto`` when given)."""
-    ids = [b for b in batch_ids(spark, folder) if upto is None or b <= upto]
+def read_outputs(spark: SparkSession, folder: str, schema, upto: int | None = None, start: int = 0) -> DataFrame:
+    """All batch outputs of ``folder``, from batch ``start`` and up to batch ``upto`` when given."""
+    ids = [b for b in batch_ids(spark, folder) if start <= b and (upto is None or b <= upto)]
     if not ids:
         return _empty(spark, schema)
     return spark.read.schema(schema).parquet(*[f"{folder}/{BATCH}={b}" for b in ids])
