@@ -8,6 +8,7 @@ row reading ``hit`` or ``HIT `` counts in the total but as neither a hit nor a m
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -103,6 +104,31 @@ def log_report(log: DataFrame, evictions: DataFrame | None = None, by: Sequence[
     return report_of(log_totals(log, by), pct, evictions, by)
 
 
+# Largest number of keys that Spark's frequent-items summary tracks.
+MAX_TRACKED = 1_000_000
+
+
+def frequent_keys(log: DataFrame, by: str, key: str, phi: float, eps: float) -> DataFrame:
+    """Keys with at least ``phi`` of a group's rows, found in bounded memory: ``by``, ``key``, events.
+
+    Every such key is reported and none below ``phi - eps``; counts are off by at most ``eps``
+    of the group's rows. Each task keeps a summary of the frequent keys per group, whose size
+    depends on ``eps`` alone, and summaries are merged. So a group may have any number of keys.
+    """
+    if not 0 < eps < phi <= 1:
+        raise ValueError(f"expected 0 < eps < phi <= 1, not eps={eps}, phi={phi}")
+    # A summary with s slots, three quarters of them used, errs by at most 3.5/s of the rows; half of eps is allowed.
+    slots = 1 << math.ceil(math.log2(7 / eps))
+    tracked, most = slots * 3 // 4, math.ceil(1 / (phi - eps))
+    if tracked > MAX_TRACKED:
+        raise ValueError(f"eps={eps} is too small for a summary of {MAX_TRACKED} keys")
+    top = log.select(by, F.col(key).alias("_key")).groupBy(by).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(_key, {most}, {tracked})").alias("_top"))
+    found = top.select(by, "_n", F.inline("_top").alias("_item", "_count"))
+    return found.where(F.col("_count") >= (phi - eps / 2) * F.col("_n")).select(
+        by, F.col("_item").alias(key), F.col("_count").cast("long").alias("events"))
+
+
 def key_part(key: Column, i: int) -> Column:
     """The i-th colon-separated part of a key (0-based), or NULL when it has fewer parts."""
     parts = F.split(key, ":", -1)

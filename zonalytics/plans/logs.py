@@ -301,13 +301,8 @@ def log_run_window_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_keys_approx(spark: SparkSession, data_dir: str, phi: float = 0.01, eps: float = 0.001) -> DataFrame:
-    """Keys holding at least phi of a run's events. Per-key counts are combined map-side
-    in a spilling hash aggregate, so memory stays bounded and the counts are exact
-    (well within the eps allowance)."""
-    counts = log_table(spark, data_dir).groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("events_est"))
-    per_run = Window.partitionBy("run_id")
-    return counts.withColumn("_n", F.sum("events_est").over(per_run)).where(
-        F.col("events_est") >= F.lit(phi) * F.col("_n")).select("run_id", "key", "events_est")
+    """Keys holding at least ``phi`` of a run's events, with counts off by at most ``eps`` of them."""
+    return M.frequent_keys(log_table(spark, data_dir), "run_id", "key", phi, eps).withColumnRenamed("events", "events_est")
 
 
 # ---------------------------------------------------------------------------------------

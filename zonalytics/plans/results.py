@@ -107,6 +107,50 @@ def ideal_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                     ((ideal - F.col("observed_hits")) / F.col("events")).alias("gap"))
 
 
+# Bytes that the service's results take, by query type; errors for other keys are short.
+RESULT_BYTES = {"Q1": 50_000, "Q2": 100_000, "Q3": 100_000, "Q4": 50_000, "Q5": 300_000}
+ERROR_BYTES = 100
+
+
+def peak_memory(periods: DataFrame, caps: DataFrame) -> DataFrame:
+    """The most bytes stored at one time per run, from periods (run_id, start_us, end_us, bytes).
+
+    A running sum over all starts and ends would put a run in one task. So changes are added up
+    by minute first; the running sums of the minutes then start those within each minute.
+    """
+    change = F.explode(F.array(F.struct(F.col("start_us").alias("at"), F.col("bytes").alias("bytes"), F.lit(1).alias("results")),
+                               F.struct(F.col("end_us").alias("at"), (-F.col("bytes")).alias("bytes"), F.lit(-1).alias("results"))))
+    steps = periods.select("run_id", change.alias("_c")).groupBy("run_id", "_c.at").agg(
+        F.sum("_c.bytes").alias("bytes"), F.sum("_c.results").alias("results"))
+    steps = steps.withColumn("minute", F.floor(F.col("at") / (60 * US)))
+    earlier = Window.partitionBy("run_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    minutes = steps.groupBy("run_id", "minute").agg(F.sum("bytes").alias("_b"), F.sum("results").alias("_r")).select(
+        "run_id", "minute", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_b", "_r")])
+    within = Window.partitionBy("run_id", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = steps.join(minutes, ["run_id", "minute"]).select(
+        "run_id", "at", (F.col("_b") + F.sum("bytes").over(within)).alias("bytes"), (F.col("_r") + F.sum("results").over(within)).alias("results"))
+    peak = F.max(F.struct("bytes", (-F.col("at")).alias("before"), "results")).alias("_peak")
+    found = held.join(caps, "run_id").groupBy("run_id", "cap_bytes").agg(
+        peak, F.min(F.when(F.col("bytes") > F.col("cap_bytes"), F.col("at"))).alias("_full"))
+    return found.select("run_id", "cap_bytes", F.col("_peak.bytes").alias("peak_bytes"), from_micros(-F.col("_peak.before")).alias("peak_at"),
+                        F.col("_peak.results").alias("peak_results"), from_micros(F.col("_full")).alias("full_at"))
+
+
+def memory_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, the most memory that its unexpired results would take, and when they fill its cap."""
+    runs = run_settings(spark, data_dir)
+    log = _with_run_ttl(log_table(spark, data_dir), runs)
+    starts = period_starts(log, ["run_id", "key"], "ts", [F.col("ttl_s")]).where(F.col("_t") == F.col("_p0"))
+    kind = F.substring_index("key", ":", 1)
+    size = F.lit(ERROR_BYTES)
+    for name, count in RESULT_BYTES.items():
+        size = F.when(kind == name, count).otherwise(size)
+    periods = _with_run_ttl(starts, runs).select(
+        "run_id", F.col("_t").alias("start_us"), (F.col("_t") + F.col("ttl_s").cast("long") * US).alias("end_us"), size.cast("long").alias("bytes"))
+    caps = broadcast_if_small(runs.select("run_id", (F.col("cache_mb").cast("long") * 1024 * 1024).alias("cap_bytes")))
+    return peak_memory(periods, caps)
+
+
 def _cells(df: DataFrame, width_us: Column) -> DataFrame:
     return df.withColumn("_t", to_micros(F.col("ts"))).withColumn("_cell", F.floor(F.col("_t") / width_us))
 
@@ -627,3 +671,40 @@ SELECT k.request_id, k.ref_key AS key, CASE WHEN h.value IS NULL THEN 'MISS' ELS
        CASE WHEN h.value IS NULL THEN 'generador_respuestas' ELSE 'cache' END AS source, h.value
 FROM k LEFT JOIN hit h USING (request_id)
 """
+
+MEMORY_NEEDED_SQL = """
+WITH RECURSIVE events AS (
+    SELECT DISTINCT run_id, key, epoch_us(ts) AS t, ttl_s * 1000000 AS life
+    FROM request_log JOIN experiments USING (run_id)
+),
+periods AS (
+    SELECT run_id, key, min(t) AS t, life FROM events GROUP BY run_id, key, life
+    UNION ALL
+    SELECT run_id, key, nxt, life FROM (
+        SELECT p.run_id, p.key, p.life,
+               (SELECT min(e.t) FROM events e WHERE e.run_id = p.run_id AND e.key = p.key AND e.t >= p.t + p.life) AS nxt
+        FROM periods p)
+    WHERE nxt IS NOT NULL
+),
+sized AS (
+    SELECT run_id, t, t + life AS until,
+           CASE split_part(key, ':', 1) WHEN 'Q1' THEN 50000 WHEN 'Q4' THEN 50000 WHEN 'Q2' THEN 100000
+                WHEN 'Q3' THEN 100000 WHEN 'Q5' THEN 300000 ELSE 100 END AS bytes
+    FROM periods
+),
+steps AS (
+    SELECT run_id, t, sum(bytes) AS bytes, sum(n) AS n
+    FROM (SELECT run_id, t, bytes, 1 AS n FROM sized UNION ALL SELECT run_id, until, -bytes, -1 FROM sized)
+    GROUP BY run_id, t
+),
+held AS (
+    SELECT run_id, t, sum(bytes) OVER w AS bytes, sum(n) OVER w AS n
+    FROM steps WINDOW w AS (PARTITION BY run_id ORDER BY t)
+)
+SELECT run_id, cap_bytes, CAST(max(bytes) AS BIGINT) AS peak_bytes, make_timestamp(min(t) FILTER (bytes = top)) AS peak_at,
+       CAST(arg_min(n, t) FILTER (bytes = top) AS BIGINT) AS peak_results,
+       make_timestamp(min(t) FILTER (bytes > cap_bytes)) AS full_at
+FROM (SELECT *, max(bytes) OVER (PARTITION BY run_id) AS top FROM held)
+JOIN (SELECT run_id, CAST(cache_mb AS BIGINT) * 1048576 AS cap_bytes FROM experiments) USING (run_id)
+GROUP BY run_id, cap_bytes
+"""

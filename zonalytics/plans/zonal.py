@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from zonalytics.functions.dimension import localize_if_small
+from zonalytics.operators.areas import dense_areas
 from zonalytics.operators import spatial, zonal
 from zonalytics.session import work_path
 from zonalytics.sources.footprints import POINT_COLUMNS, read_footprints_csv, select_points, write_footprints_csv
@@ -143,6 +144,11 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal.zone_coverage(footprint_points(spark, data_dir), catalog(spark, data_dir))
 
 
+def propose_zones(spark: SparkSession, data_dir: str, t: float = 0.0) -> DataFrame:
+    """Built-up areas that no zone covers, each with a box, as candidates for new zones."""
+    return dense_areas(footprint_points(spark, data_dir), catalog(spark, data_dir), t)
+
+
 def footprint_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal.footprint_quality_profile(read_table(spark, data_dir, "footprints", POINT_COLUMNS))
 
