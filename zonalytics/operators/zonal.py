@@ -36,12 +36,21 @@ def passing(points: DataFrame, t: float) -> DataFrame:
     return points.where((c >= F.lit(float(t))) & ~F.isnan(c))
 
 
+# Areas are added up as decimals: unlike sums of doubles, theirs don't depend on the order of rows.
+AREA_TYPE, AREA_SUM_TYPE = "decimal(28,10)", "decimal(38,10)"
+
+
+def exact_area() -> Column:
+    """The building area to ten decimals; NULL if missing or beyond 10^18 square metres."""
+    return F.col("area_in_meters").try_cast(AREA_TYPE)
+
+
 def _zone_aggregates(points: DataFrame, zones: DataFrame, t: float) -> DataFrame:
     pairs = assign_zones(passing(points, t), zones)
     agg = pairs.groupBy("zone_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.count("area_in_meters").alias("_na"),
-        F.sum("area_in_meters").alias("_sa"),
+        F.count(exact_area()).alias("_na"),
+        F.sum(exact_area()).alias("_sa"),
     )
     return zones.select("zone_id", "area_km2").join(agg, "zone_id", "left")
 
@@ -170,8 +179,8 @@ def zone_confidence_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
     c = F.col("confidence")
     pairs = assign_zones(points.where(c.isNotNull() & ~F.isnan(c)), zones)
     return pairs.groupBy("zone_id", F.col("confidence").alias("x")).agg(
-        F.count(F.lit(1)).alias("c"), F.count("area_in_meters").alias("ca"),
-        F.coalesce(F.sum("area_in_meters"), F.lit(0.0)).alias("sa"),
+        F.count(F.lit(1)).alias("c"), F.count(exact_area()).alias("ca"),
+        F.coalesce(F.sum(exact_area()), F.lit(0).cast(AREA_SUM_TYPE)).alias("sa"),
     )
 
 
@@ -187,7 +196,7 @@ def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame,
     agg = counts if counts is not None else zone_confidence_counts(points, zones)
     p = probes.select("zone_id", F.col("x").cast("double").alias("x")).distinct()
     zero = p.select("zone_id", "x", F.lit(0).cast("long").alias("c"), F.lit(0).cast("long").alias("ca"),
-                    F.lit(0.0).alias("sa"))
+                    F.lit(0).cast(AREA_SUM_TYPE).alias("sa"))
     merged = agg.unionByName(zero).groupBy("zone_id", "x").agg(
         F.sum("c").alias("c"), F.sum("ca").alias("ca"), F.sum("sa").alias("sa"))
     # A two-level prefix sum, so no window partition holds a whole zone: chunk totals per
@@ -198,7 +207,7 @@ def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame,
     above_w = Window.partitionBy("zone_id").orderBy(F.col("_k").desc()).rowsBetween(Window.unboundedPreceding, -1)
     above = totals.select("zone_id", "_k", F.coalesce(F.sum("kc").over(above_w), F.lit(0)).alias("_ac"),
                           F.coalesce(F.sum("kca").over(above_w), F.lit(0)).alias("_aca"),
-                          F.coalesce(F.sum("ksa").over(above_w), F.lit(0.0)).alias("_asa"))
+                          F.coalesce(F.sum("ksa").over(above_w), F.lit(0).cast(AREA_SUM_TYPE)).alias("_asa"))
     w = Window.partitionBy("zone_id", "_k").orderBy(F.col("x").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     within = chunked.select("zone_id", "_k", "x", F.sum("c").over(w).alias("c"), F.sum("ca").over(w).alias("ca"),
                             F.sum("sa").over(w).alias("sa"))
