@@ -171,3 +171,39 @@ def test_serve_stream_laws(spark, sf001, tmp_path):
     ans = Q.answers(spark, sf001).select("request_id", "response")
     mismatch = out.join(ans, "request_id").where(out["response"] != ans["response"])
     assert mismatch.count() == 0
+
+
+def test_serve_stream_after_a_failed_batch_and_late_copies(spark, sf0001, tmp_path, monkeypatch):
+    """A failure inside a batch loses and repeats nothing; expired results aren't read again, late requests are."""
+    reqs = Q.request_table(spark, sf0001)
+    paths = _split(reqs, tmp_path / "files", 5, "ts")
+    paths.append(str(tmp_path / "files" / "part-99999.parquet"))
+    shutil.copyfile(paths[0], paths[-1])  # every request of the first file once more, after all others
+    os.utime(paths[-1], (1_700_000_099, 1_700_000_099))
+    source, root = str(tmp_path / "src"), str(tmp_path / "job")
+    _stage(paths, source, 6)
+    args = (Q.footprint_points(spark, sf0001), Q.catalog(spark, sf0001), RS.run_settings(spark, sf0001))
+    write, read, failed, seen = S.write_batch, S.earlier_rows, [], {}
+
+    def fail_once(df, folder, batch_id):
+        if batch_id == 3 and folder.endswith("/request_log") and not failed:
+            failed.append(folder)
+            raise RuntimeError("lost in the middle of a batch")
+        write(df, folder, batch_id)
+
+    def counted(session, folder, batch_id, first_ts):
+        answered, stored = read(session, folder, batch_id, first_ts)
+        seen[batch_id] = len(answered.inputFiles()), answered.count()
+        return answered, stored
+
+    monkeypatch.setattr(S, "write_batch", fail_once)
+    monkeypatch.setattr(S, "earlier_rows", counted)
+    with pytest.raises(Exception, match="lost in the middle"):
+        S.serve_requests(file_stream(spark, source, reqs.schema, max_files=1), root, *args)
+    S.serve_requests(file_stream(spark, source, reqs.schema, max_files=1), root, *args)
+    out = S.served(spark, root)
+    assert failed and out.count() == out.select("request_id").distinct().count() == reqs.select("request_id").distinct().count()
+    misses = out.where("outcome = 'MISS'").count()
+    assert S.stored(spark, root).count() == misses
+    first = spark.read.parquet(paths[0]).select("request_id").distinct().count()
+    assert seen[4][1] < first < seen[5][1]  # ordered batches read next to nothing, the late copies all they need

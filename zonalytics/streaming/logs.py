@@ -94,7 +94,7 @@ def log_report(log: DataFrame, root: str, evictions: DataFrame) -> None:
 
         values = bucketed_values(batch, by, "latency_ms").groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_w"))
         write_batch(values.sort("_b"), f"{root}/latencies", batch_id)
-        added = read_outputs(spark, f"{root}/latencies", VALUES, batch_id, batch_id).groupBy(*by, "_b").agg(F.sum("_w").alias("_c"))
+        added = read_outputs(spark, f"{root}/latencies", VALUES, only=[batch_id]).groupBy(*by, "_b").agg(F.sum("_w").alias("_c"))
         write_batch(read_state(spark, f"{root}/magnitudes", batch_id, BUCKET_STATE).unionByName(added)
                     .groupBy(*by, "_b").agg(F.sum("_c").alias("_c")), f"{root}/magnitudes", batch_id)
 

@@ -11,7 +11,7 @@ state is small by design (a watermark, the windows or periods that can still cha
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,9 +95,10 @@ def latest_state(spark: SparkSession, folder: str, schema, upto: int = 2 ** 62)
     return read_state(spark, folder, upto + 1, schema)
 
 
-def read_outputs(spark: SparkSession, folder: str, schema, upto: int | None = None, start: int = 0) -> DataFrame:
-    """All batch outputs of ``folder``, from batch ``start`` and up to batch ``upto`` when given."""
-    ids = [b for b in batch_ids(spark, folder) if start <= b and (upto is None or b <= upto)]
+def read_outputs(spark: SparkSession, folder: str, schema, upto: int | None = None,
+                 only: Collection[int] | None = None) -> DataFrame:
+    """All batch outputs of ``folder``, or those up to batch ``upto``, or of the batches ``only``."""
+    ids = [b for b in batch_ids(spark, folder) if (upto is None or b <= upto) and (only is None or b in only)]
     if not ids:
         return _empty(spark, schema)
     return spark.read.schema(schema).parquet(*[f"{folder}/{BATCH}={b}" for b in ids])

@@ -8,10 +8,18 @@ those that reuse one opened earlier in the same batch (HIT). Answers come from t
 footprints reduced once per job to (zone, confidence) counts, so a batch never rescans
 the footprints. Responses, new stored results, log rows and the answered ids are each
 written to the batch's own folder, so a replayed batch rewrites the same outputs.
+
+A batch doesn't read all that came before it. Copies of a request share its ts, and a result
+can only serve requests before it expires. So the job keeps, per earlier batch, the last ts
+it answered and the last expiry it stored, and reads only batches that reach into the time
+of the present requests. Requests that arrive very late are answered just as exactly; they
+merely make their batch read further back.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +29,7 @@ from zonalytics.operators import requests as R
 from zonalytics.operators.expiry import DEFAULT_TTL_S, period_starts
 from zonalytics.operators.metrics import HIT, MISS, SOURCE_FOR
 from zonalytics.operators.zonal import zone_confidence_counts
-from zonalytics.streaming.micro import read_outputs, run_to_end, write_batch
+from zonalytics.streaming.micro import read_outputs, read_state, run_to_end, write_batch
 
 US = 1_000_000
 STORE_CELL_S = 3600
@@ -30,7 +38,26 @@ SERVE_OUT = ("request_id long, run_id string, key string, error string, outcome
              "density double, response string")
 STORE_SCHEMA = "key string, run_id string, value string, written_at timestamp_ntz, expires_at timestamp_ntz"
 LOG_SCHEMA = "ts timestamp_ntz, run_id string, outcome string, key string, latency_ms double, source string"
-ANSWERED = "request_id long"
+ANSWERED = "request_id long, ts timestamp_ntz"
+# Per batch, the latest ts among its requests and the latest expiry among its new results.
+REACH = "batch long, answered_until timestamp_ntz, stored_until timestamp_ntz"
+
+
+def earlier_rows(spark: SparkSession, root: str, batch_id: int, first_ts: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """What earlier batches answered and stored, as far as it matters from ``first_ts`` on."""
+    reach = [] if first_ts is None else read_state(spark, f"{root}/reach", batch_id, REACH).collect()
+    answered = [r["batch"] for r in reach if r["answered_until"] is not None and r["answered_until"] >= first_ts]
+    stored = [r["batch"] for r in reach if r["stored_until"] is not None and r["stored_until"] > first_ts]
+    return (read_outputs(spark, f"{root}/answered", ANSWERED, only=answered).where(F.col("ts") >= F.lit(first_ts)),
+            read_outputs(spark, f"{root}/store", STORE_SCHEMA, only=stored).where(F.col("expires_at") > F.lit(first_ts)))
+
+
+def commit_reach(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Note how far the outputs of this batch reach."""
+    answered = read_outputs(spark, f"{root}/answered", ANSWERED, only=[batch_id]).agg(F.max("ts")).first()[0]
+    stored = read_outputs(spark, f"{root}/store", STORE_SCHEMA, only=[batch_id]).agg(F.max("expires_at")).first()[0]
+    own = spark.createDataFrame([(batch_id, answered, stored)], REACH)
+    write_batch(read_state(spark, f"{root}/reach", batch_id, REACH).union(own).coalesce(1), f"{root}/reach", batch_id)
 
 
 def covered_by_store(valid: DataFrame, store: DataFrame) -> DataFrame:
@@ -68,13 +95,12 @@ def serve_requests(requests: DataFrame, root: str, points: DataFrame, zones: Dat
     ttl = broadcast_if_small(runs.select("run_id", F.col("ttl_s").cast("int").alias("_ttl")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        reqs = R.distinct_requests(batch.select(*R.REQUEST_COLUMNS))
-        seen = read_outputs(spark, f"{root}/answered", ANSWERED, upto=batch_id - 1)
-        new = reqs.join(seen, "request_id", "left_anti")
+        reqs = R.distinct_requests(batch.select(*R.REQUEST_COLUMNS)).persist()
+        seen, prior = earlier_rows(spark, root, batch_id, reqs.agg(F.min("ts")).first()[0])
+        new = reqs.join(seen.select("request_id"), "request_id", "left_anti")
         checked = R.validate(new, zones).persist()
         valid = R.with_keys(checked.where(F.col("error").isNull())).join(ttl, "run_id", "left") \
             .withColumn("ttl_s", F.coalesce(F.col("_ttl"), F.lit(DEFAULT_TTL_S))).drop("_ttl")
-        prior = read_outputs(spark, f"{root}/store", STORE_SCHEMA, upto=batch_id - 1)
         labelled = label_batch(valid, prior)
         ans = R.attach_answers(labelled, R.answer_params(None, zones, labelled.select(*R.PARAM_COLUMNS), counts))
         ans = ans.withColumn("response", R.response_json()).persist()
@@ -91,7 +117,9 @@ def serve_requests(requests: DataFrame, root: str, points: DataFrame, zones: Dat
         write_batch(ans.select("ts", "run_id", "outcome", "key", F.lit(None).cast("double").alias("latency_ms"),
                                F.when(F.col("outcome") == HIT, SOURCE_FOR[HIT]).otherwise(SOURCE_FOR[MISS])
                                .alias("source")), f"{root}/request_log", batch_id)
-        write_batch(new.select("request_id"), f"{root}/answered", batch_id)
+        write_batch(new.select("request_id", "ts"), f"{root}/answered", batch_id)
+        commit_reach(spark, root, batch_id)
+        reqs.unpersist()
         ans.unpersist()
         checked.unpersist()
 
