@@ -184,7 +184,7 @@ def zone_confidence_counts(points: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_table(points: DataFrame, zones: DataFrame, probes: DataFrame,
+def cumulative_table(points: DataFrame | None, zones: DataFrame, probes: DataFrame,
                      counts: DataFrame | None = None) -> DataFrame:
     """For each distinct (zone_id, x) of ``probes``: rows, rows with an area, and the area
     sum of the zone's footprints with confidence >= x.
@@ -238,13 +238,16 @@ def _distribution(bins: int = 5) -> Column:
     ]).cast(BUCKET_TYPE)
 
 
-def zone_report(points: DataFrame, zones: DataFrame, thresholds: Iterable[float] = (0.0,)) -> DataFrame:
-    """All five zonal answers per zone and distinct threshold, with a five-bucket histogram."""
+def zone_report(points: DataFrame | None, zones: DataFrame, thresholds: Iterable[float] = (0.0,),
+                counts: DataFrame | None = None) -> DataFrame:
+    """All five zonal answers per zone and distinct threshold, with a five-bucket histogram.
+
+    ``counts`` may hold the footprints already reduced by ``zone_confidence_counts``."""
     ts = sorted({float(t) for t in thresholds})
     rows = zones.select("zone_id", "area_km2", F.explode(F.array(*[F.lit(t) for t in ts])).alias("confidence_min"))
     probes = rows.select("zone_id", "confidence_min", F.explode(_five_bucket_roles(F.col("confidence_min"))).alias("p"))
     probes = probes.select("zone_id", "confidence_min", "p.role", "p.x")
-    cum = cumulative_table(points, zones, probes.select("zone_id", "x"))
+    cum = cumulative_table(points, zones, probes.select("zone_id", "x"), counts)
     looked = probes.join(cum, ["zone_id", "x"], "left").groupBy("zone_id", "confidence_min").agg(
         F.coalesce(F.max(F.when(F.col("role") == "t", F.col("c"))), F.lit(0)).alias("_n"),
         F.coalesce(F.max(F.when(F.col("role") == "t", F.col("ca"))), F.lit(0)).alias("_na"),
