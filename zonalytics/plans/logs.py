@@ -193,14 +193,14 @@ def per_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_popularity_topk(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Top-k keys per run: counts are combined map-side, and only the per-run key counts
-    (one row per distinct key) are ranked."""
-    counts = log_table(spark, data_dir).groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("events"))
+    """Top-k keys per run. Each task ranks its own key counts first and passes on k of a run at
+    most; the runs' totals are counted apart, so no task sees all keys of a run."""
+    log = log_table(spark, data_dir)
+    counts = log.groupBy("run_id", "key").agg(F.count(F.lit(1)).alias("events"))
     w = Window.partitionBy("run_id").orderBy(F.col("events").desc(), F.col("key").asc())
-    per_run = Window.partitionBy("run_id")
-    ranked = counts.select("run_id", "key", "events", F.row_number().over(w).alias("rank"),
-                           F.sum("events").over(per_run).alias("_all"))
-    return ranked.where(F.col("rank") <= k).select(
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    totals = log.groupBy("run_id").agg(F.count(F.lit(1)).alias("_all"))
+    return top.join(totals, "run_id").select(
         "run_id", F.col("rank").cast("int").alias("rank"), "key", "events", (F.col("events") / F.col("_all")).alias("share"))
 
 

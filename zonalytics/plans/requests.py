@@ -16,7 +16,9 @@ from zonalytics.functions.quantiles import exact_percentiles
 from zonalytics.functions.zipf import folded_zipf_weights
 from zonalytics.operators import requests as R
 from zonalytics.operators import sampling as S
+from zonalytics.operators.tracing import traced_requests
 from zonalytics.operators.zonal import CLIENT_THRESHOLDS, zone_confidence_counts
+from zonalytics.plans.logs import log_table
 from zonalytics.plans.zonal import catalog, footprint_points
 from zonalytics.session import work_path
 from zonalytics.sources.tables import read_table
@@ -53,6 +55,12 @@ def request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.with_keys(valid_requests(spark, data_dir)).select("request_id", "key", "ref_key")
 
 
+def trace_requests(spark: SparkSession, data_dir: str, timeout_s: float = 10) -> DataFrame:
+    """The log event that recorded each valid request, by its original key; null if none did in time."""
+    requests = R.with_keys(valid_requests(spark, data_dir)).select("request_id", "run_id", F.col("ref_key").alias("key"), "received_at")
+    return traced_requests(requests, log_table(spark, data_dir).dropDuplicates(), timeout_s)
+
+
 def dedup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the request table with one row per request_id and return it."""
     out = work_path(spark, "requests_dedup")
