@@ -55,16 +55,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials in the texts by their kind in brackets; ``n_chars`` follows the text."""
     packed = docs.select(F.struct("*").alias("document"), F.col("text").alias("text"))
-    text = redacted(F.col("text"), F.col("secret_spans"))
-    changed = {"text": text, "n_chars": F.length(text).cast(dict(docs.dtypes).get("n_chars", "int"))}
-    return linked_secrets(packed).select(
-        *[
-            F.when(F.size("secret_spans") > 0, changed[c]).otherwise(F.col("document")[c]).alias(c)
-            if c in changed
-            else F.col("document")[c].alias(c)
-            for c in docs.columns
-        ]
+    # In two steps: a new column named text would otherwise be taken for the text that is redacted.
+    found = linked_secrets(packed).select(
+        "document", (F.size("secret_spans") > 0).alias("found"), redacted(F.col("text"), F.col("secret_spans")).alias("redacted")
     )
+    changed = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast(dict(docs.dtypes).get("n_chars", "int"))}
+    old = F.col("document")
+    return found.select(*[F.when(F.col("found"), changed[c]).otherwise(old[c]).alias(c) if c in changed else old[c].alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
