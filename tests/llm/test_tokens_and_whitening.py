@@ -68,7 +68,7 @@ def check_sequences(pieces, texts, tokenizer, capacity):
     return pieces.groupby("sequence_id").n
 
 
-def test_best_fit_keeps_documents_whole(docs, texts, folder, monkeypatch):
+def test_best_fit_keeps_documents_whole(docs, texts, folder):
     path = f"{folder}/byte_bpe_50k.json"
     tokenizer = Tokenizer.from_file(path)
     sums = check_sequences(best_fit.fit_documents(docs.coalesce(1), path, capacity=64).toPandas(), texts, tokenizer, 64).sum()
@@ -171,7 +171,6 @@ def test_token_links_match_brute_force(docs, texts, folder, frequent):
 
 def test_huge_groups_are_linked_in_parts(folder, monkeypatch):
     known = token_links.Aligner(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
-    whole = known.align(prose(200) + "ab" * 300)
     text = prose(200) + "ab" * 300
     whole = known.align(text)
     monkeypatch.setattr(token_links, "LINKS_AT_ONCE", 2)
