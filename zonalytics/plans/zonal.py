@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonalytics.functions.dimension import localize_if_small
 from zonalytics.operators.areas import dense_areas
+from zonalytics.operators.boxes import box_area_stats
 from zonalytics.operators import spatial, zonal
 from zonalytics.session import work_path
 from zonalytics.sources.footprints import POINT_COLUMNS, read_footprints_csv, select_points, write_footprints_csv
@@ -57,6 +59,21 @@ def filter_bbox(spark: SparkSession, data_dir: str, lat_min: float = -33.52, lat
     return spatial.filter_bbox(footprint_points(spark, data_dir), lat_min, lat_max, lon_min, lon_max)
 
 
+def building_surroundings(spark: SparkSession, data_dir: str, t: float = 0.0,
+                          distances: Sequence[float] = (0.002, 0.01, 0.05)) -> DataFrame:
+    """How densely built each place is: the footprints around every building, without any zones.
+
+    One row per distinct place and distance in degrees, with the count and areas of the
+    footprints in the closed box that reaches that far in each direction, its own included.
+    """
+    on_earth = footprint_points(spark, data_dir).where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    reach = F.explode(F.array(*[F.lit(float(r)) for r in sorted(set(distances))])).alias("distance")
+    lat, lon, r = F.col("latitude"), F.col("longitude"), F.col("distance")
+    boxes = on_earth.select(lat, lon).distinct().select("*", reach).select(
+        "*", (lat - r).alias("lat_min"), (lat + r).alias("lat_max"), (lon - r).alias("lon_min"), (lon + r).alias("lon_max"))
+    return box_area_stats(on_earth, boxes, t).select("latitude", "longitude", "distance", "count", "avg_area", "total_area")
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.assign_zones(footprint_points(spark, data_dir), catalog(spark, data_dir))
 
