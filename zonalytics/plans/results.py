@@ -506,26 +506,33 @@ def replay_labels(checked: DataFrame, runs: DataFrame) -> DataFrame:
                           .when(F.col("outcome") == MISS, SOURCE_FOR[MISS]))
 
 
-def cache_aside_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay each run's requests through an initially empty store: label them, answer
-    the misses, write the stored results and one log row per valid request, and return
-    the labels. The decoded requests and the labels are each written once: the labels
-    read the decoded table three times (period scan, openers, join), and the store and
-    log are derived from the labels, so no body is parsed twice."""
-    out = work_path(spark, "replay")
-    checked_requests(spark, data_dir).write.parquet(f"{out}/checked")
-    labelled = replay_labels(spark.read.parquet(f"{out}/checked"), run_settings(spark, data_dir))
-    labelled.write.parquet(f"{out}/labels")
+def write_replay(checked: DataFrame, runs: DataFrame, points: DataFrame, zones: DataFrame, out: str) -> DataFrame:
+    """Label requests as ``replay_labels`` does, and write under ``out`` the labels, the store that
+    the answered misses fill, and one log row per valid request. Returns the labels as written."""
+    spark = checked.sparkSession
+    replay_labels(checked, runs).write.parquet(f"{out}/labels")
     labels = spark.read.parquet(f"{out}/labels")
     misses = labels.where(F.col("outcome") == MISS)
-    ans = R.attach_answers(misses, R.answer_params(footprint_points(spark, data_dir), catalog(spark, data_dir),
-                                                   misses.select(*R.PARAM_COLUMNS)))
+    ans = R.attach_answers(misses, R.answer_params(points, zones, misses.select(*R.PARAM_COLUMNS)))
     ans.select("key", "run_id", F.concat(F.lit('{"resultado": '), R.result_json(), F.lit("}")).alias("value"),
                F.col("ts").alias("written_at"),
                F.timestamp_add("SECOND", F.col("ttl_s"), F.col("ts")).alias("expires_at")).write.parquet(f"{out}/store")
     labels.where(F.col("outcome") != "ERROR").select(
         "ts", "run_id", "outcome", "key", F.lit(None).cast("double").alias("latency_ms"), "source") \
         .write.parquet(f"{out}/request_log")
+    return labels
+
+
+def cache_aside_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay each run's requests through an initially empty store: label them, answer
+    the misses, write the stored results and one log row per valid request, and return
+    the labels. The decoded requests and the labels are each written once: the labels
+    read the decoded table three times (period scan, openers, join), and the store and
+    log are derived from the labels, so no body is parsed twice."""
+    out = work_path(spark, "replay")
+    checked_requests(spark, data_dir).write.parquet(f"{out}/checked")
+    labels = write_replay(spark.read.parquet(f"{out}/checked"), run_settings(spark, data_dir),
+                          footprint_points(spark, data_dir), catalog(spark, data_dir), out)
     return labels.select("request_id", "run_id", "key", "outcome", "source")
 
 
