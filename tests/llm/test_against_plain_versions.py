@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -108,6 +109,27 @@ def test_changed_benchmark_items_are_found(n_words):
     assert index.matches(prose(800)) == {}
 
 
+@pytest.mark.parametrize("part_bytes", [1 << 20, 300])
+def test_benchmark_in_parts_with_repeated_ids(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(contamination, "PART_BYTES", part_bytes)
+    texts = [prose(30) for _ in range(6)]
+    items = spark.createDataFrame(list(zip([1, 1, None, None, 2, 2], [*texts[:5], texts[4]])), "item_id long, text string")
+    docs = spark.createDataFrame(
+        [(n, f"{prose(20)} {t} {prose(9)}") for n, t in enumerate(texts)] + [(6, None), (7, "")], "doc_id long, text string")
+    found = contamination.benchmark_passages(docs, items).collect()
+    expected = [(0, 1), (1, 1), (2, None), (3, None), (4, 2), (4, 2)]
+    assert sorted(((r["doc_id"], r["item_id"]) for r in found), key=str) == sorted(expected, key=str)
+    assert sorted(r["doc_id"] for r in contamination.without_benchmark(docs, items).collect()) == [5, 6, 7]
+
+
+def test_leaves_shared_before(monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAVES_AT_ONCE", 3)
+    leaves = [sorted(RANDOM.choice(40, 5, replace=False).tolist()) for _ in range(30)]
+    shared = neighbours._share_earlier(pa.array(leaves), 25)
+    for a, b in np.argwhere(~np.eye(30, dtype=bool)):
+        assert shared[a, b] == any(leaf < 25 for leaf in set(leaves[a]) & set(leaves[b]))
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     item = prose(40)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, count
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonalytics.llm.tables import stored
 from zonalytics.llm.words import words_of
 from zonalytics.sources.tables import read_table
 
@@ -124,13 +127,19 @@ class BenchmarkIndex:
         return found
 
 
-def benchmark_parts(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text") -> Iterator[BenchmarkIndex]:
-    """The benchmark as indexes of about ``PART_BYTES`` of text each."""
+def benchmark_parts(
+    benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text"
+) -> Iterator[tuple[BenchmarkIndex, list[object]]]:
+    """The benchmark as indexes of about ``PART_BYTES`` of text each.
+
+    Items are numbered within their part, so that repeated and missing ids stay apart; the list
+    holds the id of each.
+    """
     items = benchmark.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     parts = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     for part in range(parts):
         rows = items.where(F.pmod(F.xxhash64("text", "key"), F.lit(parts)) == part).collect()
-        yield BenchmarkIndex([(row["key"], row["text"]) for row in rows])
+        yield BenchmarkIndex([(n, row["text"]) for n, row in enumerate(rows)]), [row["key"] for row in rows]
 
 
 def benchmark_passages(
@@ -158,11 +167,12 @@ def benchmark_passages(
         shared = spark.sparkContext.broadcast(part)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index, ids = shared.value
             for batch in batches:
                 out = [
-                    (n, item, *match)
+                    (n, ids[item], *match)
                     for n, text in enumerate(batch.column(1))
-                    for item, match in shared.value.matches(text.as_py()).items()
+                    for item, match in index.matches(text.as_py()).items()
                 ]
                 if out:
                     row, items, *rest = zip(*out)
@@ -187,6 +197,34 @@ def contaminated(spark: SparkSession, benchmark: DataFrame, text: Column) -> Col
     return of(text)
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that contain no benchmark item; null texts contain none.
+
+    A benchmark of several parts is searched for one part after another, and what each leaves is
+    written before the next, so tasks never hold more than ``PART_BYTES`` of it.
+    """
+    spark, waiting = docs.sparkSession, False
+    for index, _ in benchmark_parts(benchmark):
+        if waiting:
+            docs = stored(docs, "benchmark-part")
+        docs, waiting = docs.where(~_contains_any(spark.sparkContext.broadcast(index), F.col(text_col))), True
+    return docs
+
+
+def _contains_any(shared: Broadcast[BenchmarkIndex], text: Column) -> Column:
+    @F.pandas_udf("boolean")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(t and shared.value.matches(t)) for t in texts], dtype=bool)
+
+    return found(text)
+
+
+def contaminated(spark: SparkSession, benchmark: DataFrame, text: Column) -> Column:
+    """Whether a text contains any benchmark item; null does not."""
+    parts = [_contains_any(spark.sparkContext.broadcast(index), text) for index, _ in benchmark_parts(benchmark)]
+    return reduce(Column.__or__, parts)
+
+
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in any document."""
     docs = read_table(spark, data_dir, "documents", ("doc_id", "text"))

@@ -68,15 +68,25 @@ class Forest:
         return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
+#: Leaves that vectors are compared by at once.
+LEAVES_AT_ONCE = 2048
+
+
 def _share_earlier(leaves: pa.Array, leaf: int) -> np.ndarray:
     """Whether two rows also share a leaf with a smaller number."""
     sizes = leaves.value_lengths().to_numpy(zero_copy_only=False)
     values, row = leaves.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(sizes)), sizes)
     row, values = row[values < leaf], values[values < leaf]
-    names, column = np.unique(values, return_inverse=True)
-    belongs = np.zeros((len(sizes), max(1, len(names))), dtype=np.float32)
-    belongs[row, column] = 1
-    return belongs @ belongs.T > 0
+    _, column, times = np.unique(values, return_inverse=True, return_counts=True)
+    # Most leaves hold one of these rows only, and no pair.
+    row, column = row[times[column] > 1], (np.cumsum(times > 1) - 1)[column[times[column] > 1]]
+    share = np.zeros((len(sizes), len(sizes)), dtype=bool)
+    for begin in range(0, int((times > 1).sum()), LEAVES_AT_ONCE):
+        some = (column >= begin) & (column < begin + LEAVES_AT_ONCE)
+        belongs = np.zeros((len(sizes), LEAVES_AT_ONCE), dtype=np.float32)
+        belongs[row[some], column[some] - begin] = 1
+        share |= belongs @ belongs.T > 0
+    return share
 
 
 def linked_vectors(
@@ -146,8 +156,12 @@ def linked_vectors(
         table = table.combine_chunks()
         first, times, own = (table[c].to_numpy() for c in ("first", "times", "own"))
         units = unit_rows(table["vector"].combine_chunks(), width)
-        near = (units @ units.T >= cosine) & ~_share_earlier(table["leaves"].combine_chunks(), table["leaf"][0].as_py())
+        near = units @ units.T >= cosine
         np.fill_diagonal(near, False)
+        # Only vectors that are near another need their leaves compared.
+        close = np.flatnonzero(near.any(axis=1))
+        leaves = table["leaves"].combine_chunks().take(pa.array(close))
+        near[np.ix_(close, close)] &= ~_share_earlier(leaves, table["leaf"][0].as_py())
         if table["low"][0].as_py() != table["high"][0].as_py():
             near &= own[:, None] != own
         lowest, before = first.copy(), None
