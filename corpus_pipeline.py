@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonalytics.llm.contamination import contaminated
+from zonalytics.llm.contamination import without_benchmark
 from zonalytics.llm.languages import UNDETERMINED, document_language_model, has_letters, language
 from zonalytics.llm.packing import default_tokenizer, pack_documents
 from zonalytics.llm.secrets import linked_secrets, redacted
@@ -49,7 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return docs.where(~contaminated(spark, read_table(spark, sf_dir, "benchmark"), F.col("text")))
+    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
