@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from itertools import combinations, count
 from math import ceil
 
@@ -219,12 +218,6 @@ def _contains_any(shared: Broadcast[BenchmarkIndex], text: Column) -> Column:
     return found(text)
 
 
-def contaminated(spark: SparkSession, benchmark: DataFrame, text: Column) -> Column:
-    """Whether a text contains any benchmark item; null does not."""
-    parts = [_contains_any(spark.sparkContext.broadcast(index), text) for index, _ in benchmark_parts(benchmark)]
-    return reduce(Column.__or__, parts)
-
-
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in any document."""
     docs = read_table(spark, data_dir, "documents", ("doc_id", "text"))
