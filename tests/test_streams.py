@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -207,3 +208,44 @@ def test_serve_stream_after_a_failed_batch_and_late_copies(spark, sf0001, tmp_pa
     assert S.stored(spark, root).count() == misses
     first = spark.read.parquet(paths[0]).select("request_id").distinct().count()
     assert seen[4][1] < first < seen[5][1]  # ordered batches read next to nothing, the late copies all they need
+
+
+def test_serve_stream_answers_a_batch_once_and_reads_no_output_back(spark, sf0001, tmp_path, monkeypatch):
+    """Answers are kept while they are counted and joined; how far a batch reaches is noted as it is written."""
+    attach, read, kept, batches = S.R.attach_answers, S.read_outputs, [], []
+
+    def attached(labelled, answers):
+        kept.append(answers.is_cached)
+        return attach(labelled, answers)
+
+    def reading(session, folder, schema, only=None):
+        batches.append(only)
+        return read(session, folder, schema, only=only)
+
+    monkeypatch.setattr(S.R, "attach_answers", attached)
+    monkeypatch.setattr(S, "read_outputs", reading)
+    root = str(tmp_path / "job")
+    S.serve_requests(file_stream(spark, sf0001, Q.request_table(spark, sf0001).schema, "requests.parquet"), root,
+                     Q.footprint_points(spark, sf0001), Q.catalog(spark, sf0001), RS.run_settings(spark, sf0001))
+    assert kept == [True] and batches == [[], []]
+    until = spark.read.parquet(f"{root}/reach").first()
+    assert until["answered_until"] == spark.read.parquet(f"{root}/answered").agg(F.max("ts")).first()[0]
+    assert until["stored_until"] == S.stored(spark, root).agg(F.max("expires_at")).first()[0]
+
+
+def test_serve_stream_of_invalid_and_odd_requests(spark, sf0001, tmp_path):
+    """The requests are made up: a batch without any valid one stores nothing, and empty bodies are errors."""
+    at, zone = datetime(2026, 3, 9, 10), Q.catalog(spark, sf0001).first()["zone_id"]
+    good = f'{{"tipo": "Q1", "zona_id": "{zone}"}}'
+    batches = [[(1, "r", at, at, None), (2, "r", at, at, "no json"), (2, "r", at, at, "no json")],
+               [(3, "r", at, at, good), (4, "r", at, at, good), (5, None, at, at, good), (1, "r", at, at, None)],
+               [(6, "r", at + timedelta(seconds=299), at, good), (7, "r", at + timedelta(seconds=300), at, good)]]
+    source, root = str(tmp_path / "src"), str(tmp_path / "job")
+    args = (Q.footprint_points(spark, sf0001), Q.catalog(spark, sf0001), RS.run_settings(spark, sf0001))
+    schema = spark.createDataFrame([], "request_id long, run_id string, ts timestamp_ntz, received_at timestamp_ntz, body string").schema
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        S.serve_requests(file_stream(spark, source, schema), root, *args)
+    assert _rows(S.served(spark, root), ["request_id", "outcome"]) == [
+        (1, "ERROR"), (2, "ERROR"), (3, "MISS"), (4, "HIT"), (5, "HIT"), (6, "HIT"), (7, "MISS")]
+    assert _rows(S.stored(spark, root), ["key", "written_at"]) == [(f"Q1:{zone}:conf=0.0", at), (f"Q1:{zone}:conf=0.0", at + timedelta(seconds=300))]

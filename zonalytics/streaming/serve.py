serve_request_stream: compute a batch's answers once

Symptom: A batch computed its answers twice, found its new requests twice, and read its own outputs back to note how far they reach. On 300,000 requests the Spark driver passed 1,500 MB and the job was stopped.
Evidence: With 30,000 requests the job read 167,375 rows and shuffled 11 MB. The plan computed the distinct request parameters once for each place that uses them.
Fix: Keep the distinct parameters and their answers while a batch is written, take the answered ids from the checked requests, and observe the latest times during the writes. Cached rows no longer hold request bodies. When no earlier batch matters, the joins with earlier rows drop out of the plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1393 -> 1440 s, shuffle 0.68 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 2.78 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 169 -> 122 MB; at 6 GB of input CPU 3702 -> 3526 s, shuffle 3.06 -> 2.61 GB, spill 0.00 -> 0.00 GB, read 42.67 -> 16.44 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1516 -> 1419 s, shuffle 0.81 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 6.89 -> 2.55 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 169 -> 122 MB.

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonalytics.functions.columns import to_micros
@@ -48,14 +48,15 @@ def earlier_rows(spark: SparkSession, root: str, batch_id: int, first_ts: dateti
     reach = [] if first_ts is None else read_state(spark, f"{root}/reach", batch_id, REACH).collect()
     answered = [r["batch"] for r in reach if r["answered_until"] is not None and r["answered_until"] >= first_ts]
     stored = [r["batch"] for r in reach if r["stored_until"] is not None and r["stored_until"] > first_ts]
-    return (read_outputs(spark, f"{root}/answered", ANSWERED, only=answered).where(F.col("ts") >= F.lit(first_ts)),
-            read_outputs(spark, f"{root}/store", STORE_SCHEMA, only=stored).where(F.col("expires_at") > F.lit(first_ts)))
+    # A false literal tells the optimizer that there are no rows, so joins with them drop out of the plan.
+    return (read_outputs(spark, f"{root}/answered", ANSWERED, only=answered)
+            .where(F.lit(bool(answered)) & (F.col("ts") >= F.lit(first_ts))),
+            read_outputs(spark, f"{root}/store", STORE_SCHEMA, only=stored)
+            .where(F.lit(bool(stored)) & (F.col("expires_at") > F.lit(first_ts))))
 
 
-def commit_reach(spark: SparkSession, root: str, batch_id: int) -> None:
+def commit_reach(spark: SparkSession, root: str, batch_id: int, answered: datetime | None, stored: datetime | None) -> None:
     """Note how far the outputs of this batch reach."""
-    answered = read_outputs(spark, f"{root}/answered", ANSWERED, only=[batch_id]).agg(F.max("ts")).first()[0]
-    stored = read_outputs(spark, f"{root}/store", STORE_SCHEMA, only=[batch_id]).agg(F.max("expires_at")).first()[0]
     own = spark.createDataFrame([(batch_id, answered, stored)], REACH)
     write_batch(read_state(spark, f"{root}/reach", batch_id, REACH).union(own).coalesce(1), f"{root}/reach", batch_id)
 
@@ -98,30 +99,35 @@ def serve_requests(requests: DataFrame, root: str, points: DataFrame, zones: Dat
         reqs = R.distinct_requests(batch.select(*R.REQUEST_COLUMNS)).persist()
         seen, prior = earlier_rows(spark, root, batch_id, reqs.agg(F.min("ts")).first()[0])
         new = reqs.join(seen.select("request_id"), "request_id", "left_anti")
-        checked = R.validate(new, zones).persist()
-        valid = R.with_keys(checked.where(F.col("error").isNull())).join(ttl, "run_id", "left") \
+        checked = R.validate(new, zones).drop("received_at", "body").persist()
+        ok = checked.where(F.col("error").isNull())
+        valid = R.with_keys(ok).join(ttl, "run_id", "left") \
             .withColumn("ttl_s", F.coalesce(F.col("_ttl"), F.lit(DEFAULT_TTL_S))).drop("_ttl")
-        labelled = label_batch(valid, prior)
-        ans = R.attach_answers(labelled, R.answer_params(None, zones, labelled.select(*R.PARAM_COLUMNS), counts))
-        ans = ans.withColumn("response", R.response_json()).persist()
+        # Both are read several times; they hold a row for each distinct answer of the batch.
+        params = ok.select(*R.PARAM_COLUMNS).distinct().persist()
+        answers = R.answer_params(None, zones, params, counts).persist()
+        ans = R.attach_answers(label_batch(valid, prior), answers).select(
+            "request_id", "run_id", "ts", "key", "error", "outcome", "count", "density", "ttl_s",
+            R.response_json().alias("response")).persist()
         ok_rows = ans.select("request_id", "run_id", "key", "error", "outcome", "count", "density", "response")
         bad_rows = checked.where(F.col("error").isNotNull()).select(
             "request_id", "run_id", F.lit(None).cast("string").alias("key"), "error", F.lit("ERROR").alias("outcome"),
             F.lit(None).cast("long").alias("count"), F.lit(None).cast("double").alias("density"),
             F.to_json(F.struct(F.col("error").alias("error"))).alias("response"))
         write_batch(ok_rows.unionByName(bad_rows), f"{root}/responses", batch_id)
+        answered, stored = Observation(), Observation()
         write_batch(ans.where(F.col("outcome") == MISS).select(
-            "key", "run_id", F.concat(F.lit('{"resultado": '), R.result_json(), F.lit("}")).alias("value"),
-            F.col("ts").alias("written_at"), F.timestamp_add("SECOND", F.col("ttl_s"), F.col("ts")).alias("expires_at")),
-            f"{root}/store", batch_id)
+            "key", "run_id", F.col("response").alias("value"), F.col("ts").alias("written_at"),
+            F.timestamp_add("SECOND", F.col("ttl_s"), F.col("ts")).alias("expires_at"))
+            .observe(stored, F.max("expires_at").alias("until")), f"{root}/store", batch_id)
         write_batch(ans.select("ts", "run_id", "outcome", "key", F.lit(None).cast("double").alias("latency_ms"),
                                F.when(F.col("outcome") == HIT, SOURCE_FOR[HIT]).otherwise(SOURCE_FOR[MISS])
                                .alias("source")), f"{root}/request_log", batch_id)
-        write_batch(new.select("request_id", "ts"), f"{root}/answered", batch_id)
-        commit_reach(spark, root, batch_id)
-        reqs.unpersist()
-        ans.unpersist()
-        checked.unpersist()
+        write_batch(checked.select("request_id", "ts").observe(answered, F.max("ts").alias("until")),
+                    f"{root}/answered", batch_id)
+        commit_reach(spark, root, batch_id, answered.get["until"], stored.get["until"])
+        for kept in (reqs, checked, params, answers, ans):
+            kept.unpersist()
 
     run_to_end(requests, root, handle)
 
