@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
@@ -87,3 +88,22 @@ def test_heavy_hitters_of_the_log(spark, sf001):
 
 def test_memory_needed(spark, sf0001):
     assert_same_rows(results.memory_needed(spark, sf0001), sf0001, results.MEMORY_NEEDED_SQL)
+
+
+def test_memory_peaks_read_the_periods_once(spark):
+    """Periods cost a scan of the whole log. One without an end adds nothing, one without a run is left out."""
+    seen, second = spark.sparkContext.accumulator(0), 1_000_000
+    rows = [("a", 0, 90 * second, 100), ("a", 70 * second, 130 * second, 300), ("a", 90 * second, 150 * second, 50),
+            ("b", 5 * second, None, 100), (None, 0, second, 100)]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    periods = spark.createDataFrame(rows, "run_id string, start_us long, end_us long, bytes long")
+    caps = spark.createDataFrame([("a", 350), ("b", 350), ("c", 350)], "run_id string, cap_bytes long")
+    found = results.peak_memory(periods.mapInArrow(counted, periods.schema), caps).collect()
+    at = lambda s: datetime(1970, 1, 1) + timedelta(seconds=s)
+    assert sorted(tuple(r) for r in found) == [("a", 350, 400, at(70), 2, at(70)), ("b", 350, 0, at(5), 0, None)]
+    assert seen.value == len(rows)

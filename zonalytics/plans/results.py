memory_needed: find the stored periods once

Symptom: The job shuffled over five times what it read, and scanned every key's events for stored periods twice.
Evidence: On 2.6 million log rows, two stages of the same plan each walked all events and shuffled the changes in stored bytes, 36 MB apiece. One copy had a null filter on the minute, so Spark could not share the shuffle.
Fix: The minute of a change is never null now. Both uses of the changes have the same plan, and Spark computes them once.
Effect: at 1 GB of input CPU 912 -> 701 s, shuffle 1.59 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3694 -> 2625 s, shuffle 7.40 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 858 -> 658 s, shuffle 1.47 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from zonalytics.functions.columns import from_micros, micros_between, nan_to_null, to_micros
 from zonalytics.functions.dimension import broadcast_if_small
 from zonalytics.operators import requests as R
-from zonalytics.operators.expiry import DEFAULT_TTL_S, period_starts, ttl_periods
+from zonalytics.operators.expiry import DEFAULT_TTL_S, NEVER, period_starts, ttl_periods
 from zonalytics.operators.metrics import HIT, MISS, SOURCE_FOR
 from zonalytics.plans.logs import log_table
 from zonalytics.plans.requests import CHECKED_CTE, answer_request_table, checked_requests, valid_requests
@@ -122,13 +122,16 @@ def peak_memory(periods: DataFrame, caps: DataFrame) -> DataFrame:
                                F.struct(F.col("end_us").alias("at"), (-F.col("bytes")).alias("bytes"), F.lit(-1).alias("results"))))
     steps = periods.select("run_id", change.alias("_c")).groupBy("run_id", "_c.at").agg(
         F.sum("_c.bytes").alias("bytes"), F.sum("_c.results").alias("results"))
-    steps = steps.withColumn("minute", F.floor(F.col("at") / (60 * US)))
+    # A missing time counts before all minutes. As the minute is never null, the join below adds no null filter
+    # to its steps; they stay the same as those that the minutes are summed from, and are computed once for both.
+    steps = steps.withColumn("minute", F.coalesce(F.floor(F.col("at") / (60 * US)), F.lit(NEVER)))
     earlier = Window.partitionBy("run_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
     minutes = steps.groupBy("run_id", "minute").agg(F.sum("bytes").alias("_b"), F.sum("results").alias("_r")).select(
         "run_id", "minute", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_b", "_r")])
     within = Window.partitionBy("run_id", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     held = steps.join(minutes, ["run_id", "minute"]).select(
-        "run_id", "at", (F.col("_b") + F.sum("bytes").over(within)).alias("bytes"), (F.col("_r") + F.sum("results").over(within)).alias("results"))
+        "run_id", "at", (F.col("_b") + F.sum("bytes").over(within)).alias("bytes"), (F.col("_r") + F.sum("results").over(within)).alias("results")) \
+        .where(F.col("at").isNotNull())
     peak = F.max(F.struct("bytes", (-F.col("at")).alias("before"), "results")).alias("_peak")
     found = held.join(caps, "run_id").groupBy("run_id", "cap_bytes").agg(
         peak, F.min(F.when(F.col("bytes") > F.col("cap_bytes"), F.col("at"))).alias("_full"))
