@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,3 +139,23 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
         for q, name in [(0.5, "p50"), (0.95, "p95"), (0.99, "p99")]:
             ranks = np.nonzero(vals == got[run][name])[0]
             assert len(ranks) and min(abs(ranks + 1 - q * n)) <= 0.01 * n + 1
+
+
+def test_report_scans_the_log_twice(spark):
+    """Rows without a run, an outcome or a latency, and repeated rows, count as they always do."""
+    seen, at = spark.sparkContext.accumulator(0), datetime(2026, 3, 9, 10)
+    rows = [("a", at, "HIT", 2.0), ("a", at, "HIT", 2.0), ("a", at, "HIT", None), ("a", at + timedelta(seconds=10), "MISS", 8.0),
+            ("a", at, None, float("nan")), ("b", at, "MISS", None), (None, at, "HIT", 1.0)]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    log = spark.createDataFrame(rows, "run_id string, ts timestamp_ntz, outcome string, latency_ms double")
+    report = M.log_report(log.mapInArrow(counted, log.schema)).collect()
+    columns = ["total", "hits", "misses", "throughput", "p50", "p95", "t_cache", "t_db"]
+    assert {r["run_id"]: [r[c] for c in columns] for r in report} == {
+        "a": [5, 3, 1, 0.5, 2.0, pytest.approx(7.4), 2.0, 8.0], "b": [1, 0, 1, 0.0, None, None, 0.0, None]} | {
+        r["run_id"]: [1, 1, 0, 0.0, None, None, 1.0, 0.0] for r in report if r["run_id"] is None}
+    assert len(report) == 3 and seen.value == 2 * len(rows)

csv_log_report: report a log in two scans instead of three

Symptom: The report read the CSV files that it had just written three times.
Evidence: On 2.6 million log rows it read 10,431,421 rows. One scan counted latencies by magnitude, one added up the totals, one found the percentiles.
Fix: One scan now gives the totals by magnitude of latency, a small table written once. Totals per run and the places of the percentiles come from it. experiment_report and run_comparison use the same code.
Effect: at 1 GB of input CPU 667 -> 537 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.94 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2660 -> 2055 s, shuffle 0.02 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 43.22 -> 29.60 GB, longest task 33 -> 45 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 678 -> 567 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.93 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -79,15 +79,18 @@ def bucketed_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
-                      names: Sequence[str] | None = None) -> DataFrame:
+                      names: Sequence[str] | None = None, buckets: DataFrame | None = None) -> DataFrame:
     """Per group of ``keys`` (non-null): m = number of values and, for each q, the value at
     position q*(m-1) among the sorted non-null, non-NaN values, interpolated linearly
-    between neighbours. Groups without values are absent.
+    between neighbours. Groups without values are absent. ``buckets`` may hold the number of
+    values ``_c`` per group and bucket ``_b``, if counted earlier; that saves a scan of ``df``.
     """
     keys = list(keys)
     names = list(names) if names is not None else [_name(q) for q in qs]
     vals = bucketed_values(df, keys, value)
-    spots = percentile_ranks(vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c")), keys, qs)
+    if buckets is None:
+        buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    spots = percentile_ranks(buckets, keys, qs)
     return percentiles_at(vals.withColumn("_w", F.lit(1)), spots, keys, qs, names)
 
 

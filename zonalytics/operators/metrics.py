@@ -2,7 +2,7 @@
 eviction rate, hit and miss latency and cache efficiency, per run or any grouping.
 
 Each report is one scan and one grouped aggregate (partial aggregation on the map side),
-joined to the exact percentiles of the same groups. Outcomes compare as exact text, so a
+joined to the exact percentiles of the same groups, which take a second scan. Outcomes compare as exact text, so a
 row reading ``hit`` or ``HIT `` counts in the total but as neither a hit nor a miss.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from zonalytics.functions.columns import guarded_ratio, nan_to_null, seconds_between
-from zonalytics.functions.quantiles import exact_percentiles
+from zonalytics.functions.quantiles import exact_percentiles, magnitude_bucket
+from zonalytics.session import work_path
 
 HIT, MISS = "HIT", "MISS"
 SOURCE_FOR = {HIT: "cache", MISS: "generador_respuestas"}
@@ -98,10 +99,17 @@ def log_report(log: DataFrame, evictions: DataFrame | None = None, by: Sequence[
     total counts every row; hits and misses are exact HIT and MISS rows. throughput and
     eviction_rate divide by the span from first to last ts (0 for a zero span). p50 and
     p95 interpolate linearly over non-null, non-NaN latencies. Nothing is rounded.
+
+    One scan gives the totals by magnitude of latency, a small table that is written once. The
+    groups' totals and the places of the percentiles come from it; a second scan finds the percentiles.
     """
-    by = list(by)
-    pct = exact_percentiles(log, by, "latency_ms", list(REPORT_PERCENTILES.values()), list(REPORT_PERCENTILES))
-    return report_of(log_totals(log, by), pct, evictions, by)
+    by, lat = list(by), nan_to_null("latency_ms")
+    path = work_path(log.sparkSession, "log_totals")
+    log_totals(log.withColumn("_b", F.when(lat.isNotNull(), magnitude_bucket(lat))), [*by, "_b"]).write.parquet(path)
+    parts = log.sparkSession.read.parquet(path)
+    buckets = parts.where(F.col("_b").isNotNull()).select(*by, "_b", F.col("total").alias("_c"))
+    pct = exact_percentiles(log, by, "latency_ms", list(REPORT_PERCENTILES.values()), list(REPORT_PERCENTILES), buckets)
+    return report_of(parts.groupBy(*by).agg(*[f(c).alias(c) for c, f in TOTALS.items()]), pct, evictions, by)
 
 
 # Largest number of keys that Spark's frequent-items summary tracks.
